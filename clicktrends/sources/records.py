@@ -20,11 +20,12 @@ reader; on the lines table they are recognised with :func:`is_blank`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktrends.functions.files import decoded_path, file_name_of, relative_to, source_dir_of
+from clicktrends.operators.joins import join_small
 
 CORRUPT = "_corrupt_record"
 
@@ -103,7 +104,7 @@ def read_click_files(spark: SparkSession, root: str | list[str],
     a single folder), ``source_dir`` and ``file_name``. Names are decoded back
     to their stored form.
     """
-    reader = (spark.read.schema(schema).options(**JSON_OPTIONS)
+    reader = (spark.read.schema(schema).options(**JSON_OPTIONS).options(**reader_options_for(root))
               .option("recursiveFileLookup", "true").options(**(options or {})))
     df = reader.json(root)
     base = relative_root if relative_root is not None else (root if isinstance(root, str) else None)
@@ -161,3 +162,54 @@ def json_object(line: Column | str) -> Column:
 def is_json_object(line: Column | str) -> Column:
     """True when the line is exactly one JSON object."""
     return json_object(line).isNotNull()
+
+
+# Reader options for a public S3 prefix read without credentials (needs the
+# hadoop-aws module on the classpath). File-source options that start with
+# "fs." reach the Hadoop configuration of that read only.
+ANONYMOUS_S3_OPTIONS = {
+    "fs.s3a.aws.credentials.provider": "org.apache.hadoop.fs.s3a.AnonymousAWSCredentialsProvider",
+}
+
+
+def reader_options_for(root: str | list[str]) -> dict[str, str]:
+    """Anonymous access for s3a:// roots, nothing for other file systems."""
+    first = root if isinstance(root, str) else (root[0] if root else "")
+    return dict(ANONYMOUS_S3_OPTIONS) if first.startswith("s3a://") else {}
+
+
+def read_lines(spark: SparkSession, root: str | list[str], relative_root: str | None = None) -> DataFrame:
+    """Every physical line of every file under ``root`` (any depth), blank ones included.
+
+    Columns: ``line`` plus ``file_path`` (relative to the root), ``source_dir``
+    and ``file_name``.
+    """
+    df = (spark.read.options(**reader_options_for(root)).option("recursiveFileLookup", "true")
+          .text(root).withColumnRenamed("value", "line"))
+    base = relative_root if relative_root is not None else (root if isinstance(root, str) else None)
+    full = decoded_path(F.col("_metadata.file_path"))
+    path = relative_to(full, base) if base else full
+    return with_lineage(df.select("line", path.alias("file_path"),
+                                  F.col("_metadata.file_block_start").alias("_block")))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` (1-based, per file) to :func:`read_lines` output.
+
+    A large file is read in several splits. Rows of one split are contiguous
+    within a task and keep their order, so a line's number is the number of
+    lines in the file's earlier splits plus its position in its split. The
+    split sizes are one row per split, so the offsets table is small and is
+    broadcast once its size is checked; the lines themselves are then not
+    shuffled. The input must be a plain scan (positions come from row order
+    within tasks, and both passes plan the same splits).
+    """
+    tagged = lines.withColumn("_row", F.monotonically_increasing_id())
+    splits = tagged.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_n"),
+                                                       F.min("_row").alias("_first"))
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file_path", "_block", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = join_small(tagged, offsets, ["file_path", "_block"])
+    line_no = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("int")
+    return numbered.withColumn("line_no", line_no).drop("_row", "_block", "_first", "_before")
