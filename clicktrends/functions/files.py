@@ -27,7 +27,7 @@ def _col(c: Column | str) -> Column:
 
 def file_name_of(path: Column | str) -> Column:
     """Last '/' segment of a path, exactly as stored."""
-    return F.regexp_extract(_col(path), r"([^/]*)$", 1)
+    return F.substring_index(_col(path), "/", -1)
 
 
 def source_dir_of(path: Column | str) -> Column:

@@ -123,36 +123,42 @@ def country_daily_clicks(lines: DataFrame) -> DataFrame:
 
 
 # Record time stamps: 'yyyy-MM-ddTHH:mm:ss.SSSZ', UTC.
-RECORD_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2}\.\d{3})Z$"
+RECORD_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
 
 
 def record_time(ts: Column | str) -> Column:
-    """A record's ts text as a zone-free UTC time; NULL if missing or not in the format."""
+    """A record's ts text as a zone-free UTC time; NULL if missing or not in the format.
+
+    One pattern check, then fixed-position parts; impossible dates give NULL.
+    """
     c = F.col(ts) if isinstance(ts, str) else ts
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, RECORD_TS_PATTERN, i)
+    def part(start: int, length: int, kind: str = "int") -> Column:
+        return F.substring(c, start, length).try_cast(kind)
 
-    ok = c.rlike(RECORD_TS_PATTERN)
-    value = F.try_make_timestamp_ntz(part(1).try_cast("int"), part(2).try_cast("int"),
-                                     part(3).try_cast("int"), part(4).try_cast("int"),
-                                     part(5).try_cast("int"), part(6).try_cast("decimal(8,6)"))
-    return F.when(ok, value)
+    value = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                                     part(18, 6, "decimal(8,6)"))
+    return F.when(c.rlike(RECORD_TS_PATTERN), value)
 
 
 def late_records_per_day(lines: DataFrame, late_after_hours: float = 1.0) -> DataFrame:
-    """Per file day: valid records, those more than an hour older than the file, and the worst lag."""
+    """Per file day: valid records, those more than an hour older than the file, and the worst lag.
+
+    The record's ts is parsed once per line and the file time once per line
+    from its name; undated files are dropped after aggregation, so no
+    expression is evaluated twice.
+    """
     valid = lines.where(is_json_object("line"))
-    rec = F.from_json("line", "ts STRING").getField("ts")
-    file_ts = file_time(file_name_of("file_path"))
-    timed = valid.select(file_ts.alias("file_ts"), record_time(rec).alias("rec_ts"))
+    texts = valid.select("file_path", F.from_json("line", "ts STRING").getField("ts").alias("ts_text"))
+    timed = texts.select(file_time(file_name_of("file_path")).alias("file_ts"),
+                         record_time("ts_text").alias("rec_ts"))
     lag_hours = F.timestamp_diff("MICROSECOND", F.col("rec_ts"), F.col("file_ts")) / 3.6e9
     late = lag_hours > F.lit(late_after_hours)
-    return (timed.where(F.col("file_ts").isNotNull())
-            .groupBy(day_of("file_ts").alias("click_date"))
-            .agg(F.count(F.lit(1)).cast("bigint").alias("records"),
-                 F.count(F.when(late, F.lit(1))).cast("bigint").alias("late"),
-                 F.max(F.when(late, lag_hours)).cast("double").alias("max_lag_hours")))
+    per_day = (timed.groupBy(day_of("file_ts").alias("click_date"))
+               .agg(F.count(F.lit(1)).cast("bigint").alias("records"),
+                    F.count(F.when(late, F.lit(1))).cast("bigint").alias("late"),
+                    F.max(F.when(late, lag_hours)).cast("double").alias("max_lag_hours")))
+    return per_day.where(F.col("click_date").isNotNull())
 
 
 def repeated_click_records(lines: DataFrame) -> DataFrame:
@@ -184,29 +190,57 @@ def _kind(value: Column) -> Column:
             .otherwise(F.lit("text")))
 
 
+# Nesting levels expanded in one pass of the field catalog; deeper objects
+# (rare) are expanded by a further pass over the same lines.
+INLINE_DEPTH = 3
+_ENTRY = "array<struct<field_path:string,kind:string,deeper:map<string,variant>>>"
+
+
+def _entries(m: Column, prefix: Column, depth: int) -> Column:
+    """(field_path, kind, deeper) of a map's entries and of objects nested up to ``depth`` more levels.
+
+    ``deeper`` holds the objects found at the last inline level, still to be expanded.
+    """
+    empty = F.array().cast(_ENTRY)
+
+    def here(e: Column) -> Column:
+        child = e["value"].try_cast("map<string,variant>")
+        rest = child if depth == 0 else F.lit(None).cast("map<string,variant>")
+        return F.struct(F.concat(prefix, e["key"]).alias("field_path"), _kind(e["value"]).alias("kind"),
+                        rest.alias("deeper"))
+
+    own = F.coalesce(F.transform(F.map_entries(m), here), empty)
+    if depth == 0:
+        return own
+    nested = F.transform(F.map_entries(m), lambda e: _entries(
+        e["value"].try_cast("map<string,variant>"), F.concat(prefix, e["key"], F.lit(".")), depth - 1))
+    return F.concat(own, F.coalesce(F.flatten(nested), empty))
+
+
 def inferred_field_catalog(lines: DataFrame) -> DataFrame:
     """Every field path of the JSON-object lines with the kinds of value seen and how often.
 
-    Walks the records one nesting level at a time; each level's objects are
-    checkpointed before the next level is expanded, so the lines are parsed
-    once, and the walk stops when a level has no objects left.
+    One pass expands each record's objects to :data:`INLINE_DEPTH` levels with
+    higher-order functions and counts (path, kind) with partial aggregation;
+    only if some object sits deeper does a further pass continue from there.
     """
-    level = materialize(lines.select(json_object("line").alias("m"), F.lit("").alias("prefix"))
-                        .where(F.col("m").isNotNull()))
+    frontier = (lines.select(json_object("line").alias("m"), F.lit("").alias("prefix"))
+                .where(F.col("m").isNotNull()))
     parts = []
     while True:
-        entries = level.select("prefix", F.explode("m").alias("key", "value"))
-        entries = entries.select(F.concat("prefix", "key").alias("field_path"), "value")
-        parts.append(entries.groupBy("field_path", _kind(F.col("value")).alias("kind"))
-                     .agg(F.count(F.lit(1)).cast("bigint").alias("records")))
-        nested = entries.select(F.col("value").try_cast("map<string,variant>").alias("m"),
-                                F.concat("field_path", F.lit(".")).alias("prefix")).where(F.col("m").isNotNull())
-        level = materialize(nested)
-        if level.isEmpty():
+        entries = frontier.select(F.explode(_entries(F.col("m"), F.col("prefix"), INLINE_DEPTH)).alias("e")) \
+            .select("e.field_path", "e.kind", "e.deeper")
+        counts = materialize(entries.groupBy("field_path", "kind").agg(
+            F.count(F.lit(1)).cast("bigint").alias("records"),
+            F.max(F.col("deeper").isNotNull()).alias("_deeper")))
+        parts.append(counts.select("field_path", "kind", "records"))
+        if not counts.where(F.col("_deeper")).take(1):
             break
+        frontier = (entries.where(F.col("deeper").isNotNull())
+                    .select(F.col("deeper").alias("m"), F.concat("field_path", F.lit(".")).alias("prefix")))
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
@@ -255,10 +289,11 @@ def folder_column_resolution(lines: DataFrame) -> DataFrame:
 def sampled_daily_totals(lines: DataFrame, fraction: float = 0.1, seed: int = 20240501) -> DataFrame:
     """Daily clicks estimated from a seeded Bernoulli sample of the lines.
 
-    Needs no JSON parsing at all: a click is a non-blank line and its day
-    comes from the file name.
+    Needs no JSON parsing at all: a click is a non-blank line, and its day
+    comes from the file name, worked out once per file after counting.
     """
     kept = hash_sample(lines.where(~is_blank("line")), ["file_path", "line_no"], fraction, seed)
+    per_file = kept.groupBy("file_path").agg(F.count(F.lit(1)).alias("kept"))
     day = day_of(file_time(file_name_of("file_path")))
-    return (kept.groupBy(day.alias("click_date"))
-            .agg((F.count(F.lit(1)) / F.lit(fraction)).cast("double").alias("clicks_est")))
+    return (per_file.groupBy(day.alias("click_date"))
+            .agg((F.sum("kept") / F.lit(fraction)).cast("double").alias("clicks_est")))

@@ -152,16 +152,25 @@ def json_object(line: Column | str) -> Column:
 
     NULL for blank lines, malformed JSON, and valid JSON that is not an object
     (``null``, arrays, numbers). Text after the closing brace also makes a
-    line malformed.
+    line malformed. Use :func:`is_json_object` when only the test is needed.
     """
     c = F.col(line) if isinstance(line, str) else line
     parsed = F.try_parse_json(c).try_cast("map<string,variant>")
-    return F.when(c.rlike(r"\}[ \t\r\n]*$"), parsed)
+    return F.when(c.rlike(OBJECT_END), parsed)
+
+
+# A JSON object text ends with its closing brace (then only white space).
+OBJECT_END = r"\}[ \t\r\n]*$"
 
 
 def is_json_object(line: Column | str) -> Column:
-    """True when the line is exactly one JSON object."""
-    return json_object(line).isNotNull()
+    """True when the line is exactly one JSON object.
+
+    A streaming parse of the top-level keys (nothing is built), so it is the
+    cheap test; repeated keys are accepted, as the JSON reader accepts them.
+    """
+    c = F.col(line) if isinstance(line, str) else line
+    return F.coalesce(c.rlike(OBJECT_END) & F.json_object_keys(c).isNotNull(), F.lit(False))
 
 
 # Reader options for a public S3 prefix read without credentials (needs the
