@@ -37,8 +37,9 @@ def with_group_total(df: DataFrame, key: str, measure: str = "total_clicks",
     aggregation instead of being gathered into one task. Rows with a NULL key
     get the total of the NULL group.
     """
-    totals = df.groupBy(key).agg(F.sum(measure).cast("bigint").alias(name))
-    return df.join(totals, df[key].eqNullSafe(totals[key]), "left").drop(totals[key])
+    totals = df.groupBy(F.col(key).alias("_key")).agg(F.sum(measure).cast("bigint").alias(name))
+    joined = df.join(totals, F.col(key).eqNullSafe(F.col("_key")), "left")
+    return joined.select(*df.columns, name)
 
 
 def top_k_dense(df: DataFrame, value: str, k: int = 5, rank_name: str = "rank",
