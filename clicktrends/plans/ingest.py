@@ -31,7 +31,7 @@ from clicktrends.functions.ids import clean_publisher_id, cut_long_id
 from clicktrends.operators.joins import materialize
 from clicktrends.operators.schema import place_flags, place_values, resolve_places
 from clicktrends.sources.clean_table import CLEAN_COLUMNS, write_clean
-from clicktrends.sources.records import PLACES, read_click_files, variant_text
+from clicktrends.sources.records import ID_SCHEMA, PLACES, read_click_files, variant_text
 
 # Where the publisher id may sit, in clash order.
 ID_FIELDS = {"publisher_id": PLACES}
@@ -99,5 +99,5 @@ def ingest_click_logs(spark: SparkSession, source: str | list[str], clean_path:
     ``'append'`` adds the batch next to existing rows, as an incremental load
     does.
     """
-    records = read_click_files(spark, source, relative_root=relative_root)
+    records = read_click_files(spark, source, schema=ID_SCHEMA, relative_root=relative_root)
     write_clean(clean_rows(records), clean_path, mode)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clicktrends.functions.files import day_of, file_name_of, file_time, hour_of, minute_label
 from clicktrends.functions.ids import clean_publisher_id, id_outcome
@@ -19,7 +20,17 @@ from clicktrends.operators.joins import materialize
 from clicktrends.operators.schema import place_flags, place_values, resolve_places
 from clicktrends.operators.sketches import hash_sample
 from clicktrends.plans.ingest import clean_rows, resolved_id_counts
-from clicktrends.sources.records import PLACES, is_blank, is_json_object, json_object, parse_lines, variant_text
+from clicktrends.sources.records import (
+    COUNTRY_SCHEMA,
+    ID_SCHEMA,
+    PLACES,
+    RECORD_SCHEMA,
+    is_blank,
+    is_json_object,
+    json_object,
+    parse_lines,
+    variant_text,
+)
 
 # Fields whose place can differ between folders, in clash order.
 MOVABLE_FIELDS = {"publisher_id": PLACES, "country": PLACES}
@@ -34,9 +45,13 @@ FLAT_COLUMNS = [
 ]
 
 
-def clicks(lines: DataFrame) -> DataFrame:
-    """Parsed non-blank lines: each one is a click, malformed ones included."""
-    return parse_lines(lines).where(~F.col("is_blank"))
+def clicks(lines: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
+    """Parsed non-blank lines: each one is a click, malformed ones included.
+
+    Pass the narrowest schema that holds the fields used: the parser then
+    skips everything else without converting it.
+    """
+    return parse_lines(lines, schema=schema).where(~F.col("is_blank"))
 
 
 def file_name_times(lines: DataFrame) -> DataFrame:
@@ -77,12 +92,12 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
 
 def clean_rows_from_lines(lines: DataFrame) -> DataFrame:
     """The clean table's rows computed from the lines table, without staging files."""
-    return clean_rows(clicks(lines))
+    return clean_rows(clicks(lines, ID_SCHEMA))
 
 
 def _raw_ids(lines: DataFrame, keys: list[str]) -> DataFrame:
     """Clicks per ``keys`` and raw id (uncut text, NULL when absent or malformed)."""
-    return resolved_id_counts(clicks(lines), keys, cut=False, validate=False)
+    return resolved_id_counts(clicks(lines, ID_SCHEMA), keys, cut=False, validate=False)
 
 
 def normalize_publisher_ids(lines: DataFrame) -> DataFrame:
@@ -115,7 +130,7 @@ def id_quality_summary(lines: DataFrame) -> DataFrame:
 def country_daily_clicks(lines: DataFrame) -> DataFrame:
     """Clicks per day and country, the country taken by the folder's clash rule."""
     fields = {"country": PLACES}
-    narrow = clicks(lines).select("source_dir", "file_name", *place_values(fields, variant_text))
+    narrow = clicks(lines, COUNTRY_SCHEMA).select("source_dir", "file_name", *place_values(fields, variant_text))
     counts = materialize(narrow.groupBy(*narrow.columns).agg(F.count(F.lit(1)).alias("clicks")))
     resolved = resolve_places(counts, place_flags(counts, "source_dir", fields), "source_dir", fields)
     return (resolved.select(day_of(file_time("file_name")).alias("click_date"), "country", "clicks")

@@ -68,6 +68,43 @@ RECORD_SCHEMA = T.StructType([
     T.StructField(CORRUPT, T.StringType()),
 ])
 
+
+
+def narrow_schema(paths: list[str], schema: T.StructType = RECORD_SCHEMA) -> T.StructType:
+    """The record schema cut down to the given fields ('name' or 'struct.name').
+
+    The JSON parser skips every field outside the schema without converting
+    it, and Spark does not prune nested JSON fields by itself, so jobs declare
+    only what they read. Structs keep their own presence (a record with
+    ``ip_geo`` but none of the listed children still has a non-null struct).
+    """
+    keep: dict[str, list[str] | None] = {}
+    for p in paths:
+        top, _, child = p.partition(".")
+        if child:
+            keep.setdefault(top, [])
+            if keep[top] is not None:
+                keep[top].append(child)
+        else:
+            keep[top] = None
+    fields = []
+    for f in schema.fields:
+        if f.name not in keep:
+            continue
+        children = keep[f.name]
+        if children is None or not isinstance(f.dataType, T.StructType):
+            fields.append(f)
+        else:
+            sub = [c for c in f.dataType.fields if c.name in children]
+            fields.append(T.StructField(f.name, T.StructType(sub), f.nullable))
+    return T.StructType(fields)
+
+
+# Where the publisher id may sit: what the clean-up job reads of a record.
+ID_SCHEMA = narrow_schema(["publisher_id", "ip_geo.publisher_id", "query.publisher_id"])
+# Where the country may sit.
+COUNTRY_SCHEMA = narrow_schema(["country", "ip_geo.country", "query.country"])
+
 # Strict JSON: no single quotes and no NaN/Infinity, so such lines count as malformed.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
