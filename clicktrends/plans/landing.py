@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicktrends.functions.files import day_of, file_name_of, file_time, hour_of, minute_label
+from clicktrends.functions.files import day_of, file_name_of, file_time, hour_of, minute_label, source_dir_of
 from clicktrends.functions.ids import clean_publisher_id, id_outcome
 from clicktrends.operators.joins import materialize
 from clicktrends.operators.schema import place_flags, place_values, resolve_places
@@ -23,6 +23,7 @@ from clicktrends.plans.ingest import clean_rows, resolved_id_counts
 from clicktrends.sources.records import (
     COUNTRY_SCHEMA,
     ID_SCHEMA,
+    JSON_OPTIONS,
     PLACES,
     RECORD_SCHEMA,
     is_blank,
@@ -193,11 +194,11 @@ def repeated_click_records(lines: DataFrame) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
-def _kind(value: Column) -> Column:
-    schema = F.schema_of_variant(value)
-    return (F.when(F.is_variant_null(value), F.lit("null"))
-            .when(value.try_cast("map<string,variant>").isNotNull(), F.lit("object"))
-            .when(value.try_cast("array<variant>").isNotNull(), F.lit("array"))
+def kind_of_schema(schema: Column) -> Column:
+    """Kind of a JSON value from its variant schema: null, boolean, integer, decimal, text, object, array."""
+    return (F.when(schema == "VOID", F.lit("null"))
+            .when(schema.startswith("OBJECT"), F.lit("object"))
+            .when(schema.startswith("ARRAY"), F.lit("array"))
             .when(schema == "BOOLEAN", F.lit("boolean"))
             .when(schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | schema.rlike(r"^DECIMAL\(\d+,0\)$"),
                   F.lit("integer"))
@@ -206,53 +207,67 @@ def _kind(value: Column) -> Column:
 
 
 # Nesting levels expanded in one pass of the field catalog; deeper objects
-# (rare) are expanded by a further pass over the same lines.
+# (rare) are expanded by a further pass starting from them.
 INLINE_DEPTH = 3
-_ENTRY = "array<struct<field_path:string,kind:string,deeper:map<string,variant>>>"
 
 
-def _entries(m: Column, prefix: Column, depth: int) -> Column:
-    """(field_path, kind, deeper) of a map's entries and of objects nested up to ``depth`` more levels.
+def _catalog_pass(frontier: DataFrame, depth: int) -> DataFrame:
+    """Field paths and kinds of ``frontier`` (prefix, o0: a JSON object) down to ``depth`` levels.
 
-    ``deeper`` holds the objects found at the last inline level, still to be expanded.
+    Each level is a lateral ``variant_explode`` of the objects found one level
+    up, all in one plan. An entry is emitted on the first row of its
+    descendants only, so every (record, path) counts once. Each row holds its
+    ``items`` and, in ``deeper``, the object found at the last level (each such
+    object sits on exactly one row) for a further pass.
     """
-    empty = F.array().cast(_ENTRY)
-
-    def here(e: Column) -> Column:
-        child = e["value"].try_cast("map<string,variant>")
-        rest = child if depth == 0 else F.lit(None).cast("map<string,variant>")
-        return F.struct(F.concat(prefix, e["key"]).alias("field_path"), _kind(e["value"]).alias("kind"),
-                        rest.alias("deeper"))
-
-    own = F.coalesce(F.transform(F.map_entries(m), here), empty)
-    if depth == 0:
-        return own
-    nested = F.transform(F.map_entries(m), lambda e: _entries(
-        e["value"].try_cast("map<string,variant>"), F.concat(prefix, e["key"], F.lit(".")), depth - 1))
-    return F.concat(own, F.coalesce(F.flatten(nested), empty))
+    spark = frontier.sparkSession
+    cur = frontier.withColumn("path_prev", F.col("prefix"))
+    cols = list(cur.columns)
+    for i in range(depth):
+        explode = spark.tvf.variant_explode if i == 0 else spark.tvf.variant_explode_outer
+        cur = cur.lateralJoin(explode(F.col(f"o{i}").outer()))
+        sep = F.lit("") if i == 0 else F.lit(".")
+        path = F.concat(F.col("path_prev") if i == 0 else F.col(f"path{i - 1}"), sep, F.col("key"))
+        cur = cur.select(*cols, F.col("pos").alias(f"pos{i}"), F.col("key").alias(f"k{i}"),
+                         path.alias(f"path{i}"), F.schema_of_variant("value").alias(f"s{i}"),
+                         F.col("value").alias(f"x{i}"))
+        cur = cur.withColumn(f"o{i + 1}", F.when(F.col(f"s{i}").startswith("OBJECT"), F.col(f"x{i}")))
+        cols = [c for c in cur.columns if c != f"x{i}"]
+        cur = cur.select(*cols)
+    items = []
+    for i in range(depth):
+        first = F.lit(True)
+        for j in range(i + 1, depth):
+            first = first & (F.col(f"pos{j}").isNull() | (F.col(f"pos{j}") == 0))
+        items.append(F.when(first & F.col(f"k{i}").isNotNull(),
+                            F.struct(F.col(f"path{i}").alias("field_path"),
+                                     kind_of_schema(F.col(f"s{i}")).alias("kind"))))
+    last = depth - 1
+    return cur.select(F.array(*items).alias("items"), F.col(f"o{depth}").alias("deeper"),
+                      F.concat(F.col(f"path{last}"), F.lit(".")).alias("deeper_prefix"))
 
 
 def inferred_field_catalog(lines: DataFrame) -> DataFrame:
     """Every field path of the JSON-object lines with the kinds of value seen and how often.
 
-    One pass expands each record's objects to :data:`INLINE_DEPTH` levels with
-    higher-order functions and counts (path, kind) with partial aggregation;
-    only if some object sits deeper does a further pass continue from there.
+    One pass expands each record to :data:`INLINE_DEPTH` levels and counts
+    (path, kind) with partial aggregation; only if some object sits deeper does
+    a further pass continue from those objects.
     """
-    frontier = (lines.select(json_object("line").alias("m"), F.lit("").alias("prefix"))
-                .where(F.col("m").isNotNull()))
+    frontier = (lines.select(F.lit("").alias("prefix"), json_object("line").alias("o0"))
+                .where(F.col("o0").isNotNull()))
     parts = []
     while True:
-        entries = frontier.select(F.explode(_entries(F.col("m"), F.col("prefix"), INLINE_DEPTH)).alias("e")) \
-            .select("e.field_path", "e.kind", "e.deeper")
-        counts = materialize(entries.groupBy("field_path", "kind").agg(
+        rows = _catalog_pass(frontier, INLINE_DEPTH)
+        entries = rows.select(F.explode("items").alias("e"), F.col("deeper").isNotNull().alias("_deeper"))
+        counts = materialize(entries.where(F.col("e").isNotNull()).groupBy("e.field_path", "e.kind").agg(
             F.count(F.lit(1)).cast("bigint").alias("records"),
-            F.max(F.col("deeper").isNotNull()).alias("_deeper")))
+            F.max("_deeper").alias("_deeper")))
         parts.append(counts.select("field_path", "kind", "records"))
         if not counts.where(F.col("_deeper")).take(1):
             break
-        frontier = (entries.where(F.col("deeper").isNotNull())
-                    .select(F.col("deeper").alias("m"), F.concat("field_path", F.lit(".")).alias("prefix")))
+        frontier = (rows.where(F.col("deeper").isNotNull())
+                    .select(F.col("deeper_prefix").alias("prefix"), F.col("deeper").alias("o0")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -279,25 +294,25 @@ def flatten_click_structs(lines: DataFrame) -> DataFrame:
 
 
 def folder_column_resolution(lines: DataFrame) -> DataFrame:
-    """Per leaf folder and field name: the place the flat column comes from, and how many places have it."""
-    m = json_object("line")
-    recs = lines.select(F.regexp_extract("file_path", r"([^/]+/[^/]+)/[^/]*$", 1).alias("source_dir"),
-                        m.alias("m")).where(F.col("m").isNotNull())
-
-    def keys_at(expr: Column, place: str, order: int) -> Column:
-        return F.transform(F.coalesce(F.map_keys(expr), F.array().cast("array<string>")),
-                           lambda k: F.struct(k.alias("column_name"), F.lit(place).alias("place"),
-                                              F.lit(order).alias("ord")))
-
-    top = F.filter(F.map_keys("m"), lambda k: ~k.isin("ip_geo", "query"))
-    top_keys = F.transform(top, lambda k: F.struct(k.alias("column_name"), F.lit("top").alias("place"),
-                                                   F.lit(0).alias("ord")))
-    geo = keys_at(F.element_at("m", F.lit("ip_geo")).try_cast("map<string,variant>"), "ip_geo", 1)
-    qry = keys_at(F.element_at("m", F.lit("query")).try_cast("map<string,variant>"), "query", 2)
-    found = (recs.select("source_dir", F.explode(F.concat(top_keys, geo, qry)).alias("k"))
-             .select("source_dir", "k.column_name", "k.place", "k.ord").distinct())
+    """Per leaf folder and field name: the place the flat column comes from, and how many places have it.
+
+    Keys come from a streaming parse of each object line into a map (nested
+    objects stay text), and the two struct texts are parsed the same way.
+    """
+    valid = lines.where(is_json_object("line"))
+    m = F.from_json("line", "map<string,string>", JSON_OPTIONS)
+    top = valid.select(source_dir_of("file_path").alias("source_dir"), m.alias("m"))
+    nested = F.create_map(
+        F.lit("top"), F.map_keys("m"),
+        F.lit("ip_geo"), F.map_keys(F.from_json(F.element_at("m", F.lit("ip_geo")), "map<string,string>")),
+        F.lit("query"), F.map_keys(F.from_json(F.element_at("m", F.lit("query")), "map<string,string>")))
+    per_place = top.select("source_dir", F.explode(nested).alias("place", "names"))
+    found = (per_place.select("source_dir", "place", F.explode("names").alias("column_name"))
+             .where((F.col("place") != "top") | ~F.col("column_name").isin("ip_geo", "query"))
+             .distinct())
+    order = F.when(F.col("place") == "top", 0).when(F.col("place") == "ip_geo", 1).otherwise(2)
     return (found.groupBy("source_dir", "column_name")
-            .agg(F.min_by("place", "ord").alias("place"),
+            .agg(F.min_by("place", order).alias("place"),
                  F.count(F.lit(1)).cast("int").alias("clashes")))
 
 

@@ -113,14 +113,14 @@ JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
-# A line the JSON reader skips: empty or only JSON white space.
-BLANK_PATTERN = r"^[ \t\r\n]*$"
+# JSON white space: a line of only these holds no record and is skipped.
+JSON_SPACE = " \t\r\n"
 
 
 def is_blank(line: Column | str) -> Column:
     """True for lines that hold no record at all (empty or white space only)."""
     c = F.col(line) if isinstance(line, str) else line
-    return c.rlike(BLANK_PATTERN)
+    return F.length(F.rtrim(c, F.lit(JSON_SPACE))) == 0
 
 
 def with_lineage(df: DataFrame, path_col: str = "file_path") -> DataFrame:
@@ -184,20 +184,20 @@ def place_column(place: str, name: str) -> Column:
     return F.col(name) if place == "top" else F.col(place).getField(name)
 
 
+def _ends_object(c: Column) -> Column:
+    """The text ends with a closing brace, then only white space."""
+    return F.endswith(F.rtrim(c, F.lit(JSON_SPACE)), F.lit("}"))
+
+
 def json_object(line: Column | str) -> Column:
-    """The line parsed as a JSON object (MAP<STRING, VARIANT>), NULL if it is not one.
+    """The line parsed as a JSON object (VARIANT), NULL if it is not one.
 
-    NULL for blank lines, malformed JSON, and valid JSON that is not an object
-    (``null``, arrays, numbers). Text after the closing brace also makes a
-    line malformed. Use :func:`is_json_object` when only the test is needed.
+    NULL for blank lines, malformed JSON, valid JSON that is not an object
+    (``null``, arrays, numbers), and text after the closing brace.
     """
     c = F.col(line) if isinstance(line, str) else line
-    parsed = F.try_parse_json(c).try_cast("map<string,variant>")
-    return F.when(c.rlike(OBJECT_END), parsed)
-
-
-# A JSON object text ends with its closing brace (then only white space).
-OBJECT_END = r"\}[ \t\r\n]*$"
+    return F.when(_ends_object(c) & F.startswith(F.ltrim(c, F.lit(JSON_SPACE)), F.lit("{")),
+                  F.try_parse_json(c))
 
 
 def is_json_object(line: Column | str) -> Column:
@@ -207,7 +207,7 @@ def is_json_object(line: Column | str) -> Column:
     cheap test; repeated keys are accepted, as the JSON reader accepts them.
     """
     c = F.col(line) if isinstance(line, str) else line
-    return F.coalesce(c.rlike(OBJECT_END) & F.json_object_keys(c).isNotNull(), F.lit(False))
+    return F.coalesce(_ends_object(c) & F.json_object_keys(c).isNotNull(), F.lit(False))
 
 
 # Reader options for a public S3 prefix read without credentials (needs the
