@@ -27,9 +27,8 @@ from pyspark.sql import types as T
 
 from clicktrends.functions.files import file_name_of, source_dir_of
 from clicktrends.operators.joins import join_small, materialize
-from clicktrends.plans.ingest import clean_rows
+from clicktrends.plans.ingest import clean_rows_from_files
 from clicktrends.sources.clean_table import CLEAN_COLUMNS, CLEAN_SCHEMA, read_clean, replace_days
-from clicktrends.sources.records import ID_SCHEMA, read_click_files
 
 LOG_DIR = "_ingest_log"
 BATCH_COLUMN = "ingest_batch"
@@ -73,7 +72,7 @@ def backfill_folders(spark: SparkSession, month_root: str, first_day: str, last_
     days = [f"{d:02d}" for d in range(int(first_day), int(last_day) + 1)]
     root = month_root.rstrip("/")
     pattern = f"{root}/{{{','.join(days)}}}/*/*"
-    new_rows = clean_rows(read_click_files(spark, pattern, schema=ID_SCHEMA, relative_root=root), validate=False)
+    new_rows = clean_rows_from_files(spark, pattern, validate=False, relative_root=root)
     folder_day = F.split(F.col("source_dir"), "/").getItem(0)
     old = read_clean(spark, clean_path).where(folder_day.isin(days))
     _replace_rows(spark, new_rows, clean_path, old.select("source_dir").distinct(), ["source_dir"],
@@ -86,7 +85,7 @@ def reload_days(spark: SparkSession, source: str | list[str], clean_path: str) -
     Within those days, rows of the reloaded files are replaced (whatever was
     there, e.g. a batch appended twice); rows of other files stay.
     """
-    new_rows = materialize(clean_rows(read_click_files(spark, source, schema=ID_SCHEMA), validate=False))
+    new_rows = materialize(clean_rows_from_files(spark, source, validate=False))
     _replace_rows(spark, new_rows, clean_path, new_rows, ["source_dir", "file_name"])
 
 
@@ -163,7 +162,7 @@ def write_increment(spark: SparkSession, planned: list, landing_root: str, clean
     batch = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
     root = landing_root.rstrip("/")
     paths = [f"{root}/{r['file_path']}" for r in planned]
-    rows = clean_rows(read_click_files(spark, paths, schema=ID_SCHEMA, relative_root=root), validate=False)
+    rows = clean_rows_from_files(spark, paths, validate=False, relative_root=root)
     (rows.withColumn(BATCH_COLUMN, F.lit(batch))
          .repartition("click_date", "source_dir")
          .write.mode("append").partitionBy("click_date", BATCH_COLUMN).parquet(clean_path))

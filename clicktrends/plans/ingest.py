@@ -23,6 +23,8 @@ Plan, designed for very large inputs:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ from clicktrends.functions.ids import clean_publisher_id, cut_long_id
 from clicktrends.operators.joins import materialize
 from clicktrends.operators.schema import place_flags, place_values, resolve_places
 from clicktrends.sources.clean_table import CLEAN_COLUMNS, write_clean
-from clicktrends.sources.records import ID_SCHEMA, PLACES, read_click_files, variant_text
+from clicktrends.sources.records import ID_SCHEMA, PLACES, add_file_lineage, scan_click_files, variant_text
 
 # Where the publisher id may sit, in clash order.
 ID_FIELDS = {"publisher_id": PLACES}
@@ -66,23 +68,34 @@ def check_required_fields(counts: DataFrame) -> None:
 
 
 def resolved_id_counts(records: DataFrame, keys: list[str], cut: bool = True,
-                       validate: bool = True) -> DataFrame:
+                       validate: bool = True,
+                       lineage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Clicks per ``keys`` and raw id (``publisher_id``) after the folder's place rule.
 
-    ``keys`` must include ``source_dir``. The id is the raw text (cut when
-    ``cut``), NULL when the chosen place has none.
+    ``keys`` must include ``source_dir``, unless ``lineage`` is given: then
+    ``keys`` is a raw per-file key and ``lineage`` turns it into ``source_dir``
+    and ``file_name`` on the (much smaller) per-file counts. The id is the raw
+    text (cut when ``cut``), NULL when the chosen place has none.
     """
     counts = materialize(id_place_counts(records, keys, cut))
     if validate:
         check_required_fields(counts)
     counts = counts.drop("_struct_ip_geo", "_struct_query")
+    if lineage is not None:
+        counts = lineage(counts)
     flags = place_flags(counts, "source_dir", ID_FIELDS)
     return resolve_places(counts, flags, "source_dir", ID_FIELDS)
 
 
-def clean_rows(records: DataFrame, validate: bool = True) -> DataFrame:
-    """The clean table's rows from parsed click records (see the module notes)."""
-    resolved = resolved_id_counts(records, ["source_dir", "file_name"], cut=True, validate=validate)
+def clean_rows(records: DataFrame, validate: bool = True, file_key: str | None = None,
+               lineage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The clean table's rows from parsed click records (see the module notes).
+
+    Records carry ``source_dir`` and ``file_name``, or only a raw per-file
+    ``file_key`` that ``lineage`` maps to them after the first aggregation.
+    """
+    keys = [file_key] if file_key else ["source_dir", "file_name"]
+    resolved = resolved_id_counts(records, keys, cut=True, validate=validate, lineage=lineage)
     rows = (resolved.withColumn("publisher_id", clean_publisher_id("publisher_id"))
             .groupBy("source_dir", "file_name", "publisher_id")
             .agg(F.sum("clicks").cast("bigint").alias("total_clicks")))
@@ -99,5 +112,15 @@ def ingest_click_logs(spark: SparkSession, source: str | list[str], clean_path:
     ``'append'`` adds the batch next to existing rows, as an incremental load
     does.
     """
-    records = read_click_files(spark, source, schema=ID_SCHEMA, relative_root=relative_root)
-    write_clean(clean_rows(records), clean_path, mode)
+    write_clean(clean_rows_from_files(spark, source, relative_root=relative_root), clean_path, mode)
+
+
+def clean_rows_from_files(spark: SparkSession, source: str | list[str], validate: bool = True,
+                          relative_root: str | None = None) -> DataFrame:
+    """Clean rows of every landing file under ``source``; per-line work is the parse only."""
+    records = scan_click_files(spark, source, schema=ID_SCHEMA)
+
+    def lineage(counts: DataFrame) -> DataFrame:
+        return add_file_lineage(counts, source, relative_root=relative_root)
+
+    return clean_rows(records, validate=validate, file_key="file_uri", lineage=lineage)

@@ -31,6 +31,7 @@ from clicktrends.sources.records import (
     json_object,
     parse_lines,
     variant_text,
+    with_lineage,
 )
 
 # Fields whose place can differ between folders, in clash order.
@@ -46,13 +47,14 @@ FLAT_COLUMNS = [
 ]
 
 
-def clicks(lines: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
+def clicks(lines: DataFrame, schema: T.StructType = RECORD_SCHEMA, lineage: bool = True) -> DataFrame:
     """Parsed non-blank lines: each one is a click, malformed ones included.
 
     Pass the narrowest schema that holds the fields used: the parser then
-    skips everything else without converting it.
+    skips everything else without converting it. Aggregating reports pass
+    ``lineage=False`` and add the folder and name per file after counting.
     """
-    return parse_lines(lines, schema=schema).where(~F.col("is_blank"))
+    return parse_lines(lines, schema=schema, lineage=lineage).where(~F.col("is_blank"))
 
 
 def file_name_times(lines: DataFrame) -> DataFrame:
@@ -93,24 +95,25 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
 
 def clean_rows_from_lines(lines: DataFrame) -> DataFrame:
     """The clean table's rows computed from the lines table, without staging files."""
-    return clean_rows(clicks(lines, ID_SCHEMA))
+    return clean_rows(clicks(lines, ID_SCHEMA, lineage=False), file_key="file_path", lineage=with_lineage)
 
 
-def _raw_ids(lines: DataFrame, keys: list[str]) -> DataFrame:
-    """Clicks per ``keys`` and raw id (uncut text, NULL when absent or malformed)."""
-    return resolved_id_counts(clicks(lines, ID_SCHEMA), keys, cut=False, validate=False)
+def _raw_ids(lines: DataFrame) -> DataFrame:
+    """Clicks per folder, file and raw id (uncut text, NULL when absent or malformed)."""
+    return resolved_id_counts(clicks(lines, ID_SCHEMA, lineage=False), ["file_path"], cut=False,
+                              validate=False, lineage=with_lineage)
 
 
 def normalize_publisher_ids(lines: DataFrame) -> DataFrame:
     """Every raw id seen (NULL included) with its clean id and clicks."""
-    raw = _raw_ids(lines, ["source_dir"]).groupBy(F.col("publisher_id").alias("raw_id")).agg(
+    raw = _raw_ids(lines).groupBy(F.col("publisher_id").alias("raw_id")).agg(
         F.sum("clicks").cast("bigint").alias("clicks"))
     return raw.select("raw_id", clean_publisher_id("raw_id").alias("clean_id"), "clicks")
 
 
 def hourly_publisher_clicks(lines: DataFrame) -> DataFrame:
     """Clicks per clean id and hour of file time (undated files form the NULL hour)."""
-    raw = _raw_ids(lines, ["source_dir", "file_name"])
+    raw = _raw_ids(lines)
     return (raw.select(clean_publisher_id("publisher_id").alias("publisher_id"),
                        hour_of(file_time("file_name")).alias("hour"), "clicks")
             .groupBy("publisher_id", "hour").agg(F.sum("clicks").cast("bigint").alias("clicks")))
@@ -118,7 +121,7 @@ def hourly_publisher_clicks(lines: DataFrame) -> DataFrame:
 
 def id_quality_summary(lines: DataFrame) -> DataFrame:
     """Clicks and distinct clean ids per day and cleaning outcome."""
-    raw = _raw_ids(lines, ["source_dir", "file_name"])
+    raw = _raw_ids(lines)
     clean = clean_publisher_id("publisher_id")
     tagged = raw.select(day_of(file_time("file_name")).alias("click_date"),
                         id_outcome("publisher_id", clean).alias("outcome"),
@@ -131,8 +134,8 @@ def id_quality_summary(lines: DataFrame) -> DataFrame:
 def country_daily_clicks(lines: DataFrame) -> DataFrame:
     """Clicks per day and country, the country taken by the folder's clash rule."""
     fields = {"country": PLACES}
-    narrow = clicks(lines, COUNTRY_SCHEMA).select("source_dir", "file_name", *place_values(fields, variant_text))
-    counts = materialize(narrow.groupBy(*narrow.columns).agg(F.count(F.lit(1)).alias("clicks")))
+    narrow = clicks(lines, COUNTRY_SCHEMA, lineage=False).select("file_path", *place_values(fields, variant_text))
+    counts = with_lineage(materialize(narrow.groupBy(*narrow.columns).agg(F.count(F.lit(1)).alias("clicks"))))
     resolved = resolve_places(counts, place_flags(counts, "source_dir", fields), "source_dir", fields)
     return (resolved.select(day_of(file_time("file_name")).alias("click_date"), "country", "clicks")
             .groupBy("click_date", "country").agg(F.sum("clicks").cast("bigint").alias("clicks")))

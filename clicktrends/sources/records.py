@@ -129,39 +129,52 @@ def with_lineage(df: DataFrame, path_col: str = "file_path") -> DataFrame:
               .withColumn("file_name", file_name_of(path_col)))
 
 
-def read_click_files(spark: SparkSession, root: str | list[str],
-                     schema: T.StructType = RECORD_SCHEMA, relative_root: str | None = None,
+def scan_click_files(spark: SparkSession, root: str | list[str], schema: T.StructType = RECORD_SCHEMA,
                      options: dict[str, str] | None = None) -> DataFrame:
     """Scan every JSON-lines file under ``root`` (any depth) in one pass.
 
-    Works on any Hadoop file system URI; for a public S3 prefix use ``s3a://``
-    with ``fs.s3a.aws.credentials.provider`` set to the anonymous provider.
-    ``root`` may also be a list of files or folders (an incremental batch).
-    Adds ``file_path`` (relative to ``relative_root``, or to ``root`` when it is
-    a single folder), ``source_dir`` and ``file_name``. Names are decoded back
-    to their stored form.
+    Works on any Hadoop file system URI; for a public S3 prefix (``s3a://``)
+    the read is anonymous. ``root`` may also be a list of files or folders
+    (an incremental batch). Adds only ``file_uri``, the file's URI as Spark
+    reports it: jobs that aggregate group by it and derive the file's folder
+    and name once per group with :func:`add_file_lineage`.
     """
     reader = (spark.read.schema(schema).options(**JSON_OPTIONS).options(**reader_options_for(root))
               .option("recursiveFileLookup", "true").options(**(options or {})))
-    df = reader.json(root)
+    return reader.json(root).withColumn("file_uri", F.col("_metadata.file_path"))
+
+
+def add_file_lineage(df: DataFrame, root: str | list[str] | None, uri_col: str = "file_uri",
+                     relative_root: str | None = None) -> DataFrame:
+    """Replace a file URI column by ``file_path`` (decoded, relative to the root),
+    ``source_dir`` and ``file_name``."""
     base = relative_root if relative_root is not None else (root if isinstance(root, str) else None)
-    full = decoded_path(F.col("_metadata.file_path"))
+    full = decoded_path(F.col(uri_col))
     path = relative_to(full, base) if base else full
-    return with_lineage(df.withColumn("file_path", path))
+    return with_lineage(df.withColumn("file_path", path).drop(uri_col))
+
+
+def read_click_files(spark: SparkSession, root: str | list[str],
+                     schema: T.StructType = RECORD_SCHEMA, relative_root: str | None = None,
+                     options: dict[str, str] | None = None) -> DataFrame:
+    """:func:`scan_click_files` with ``file_path``, ``source_dir`` and ``file_name`` on every row."""
+    return add_file_lineage(scan_click_files(spark, root, schema, options), root, relative_root=relative_root)
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line",
-                schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
+                schema: T.StructType = RECORD_SCHEMA, lineage: bool = True) -> DataFrame:
     """Parse a table of JSON lines with the same schema and rules as the file reader.
 
-    Keeps the table's columns, adds the record fields, ``is_blank`` and the
-    folder lineage of ``file_path``.
+    Keeps the table's columns, adds the record fields, ``is_blank`` and (with
+    ``lineage``) the folder and name of ``file_path``. Aggregating jobs pass
+    ``lineage=False`` and derive them per file after counting.
     """
     rec = F.from_json(F.col(line_col), schema, JSON_OPTIONS)
     parsed = lines.select("*", is_blank(line_col).alias("is_blank"), rec.alias("_rec"))
     fields = [F.col("_rec").getField(f.name).alias(f.name) for f in schema.fields]
     keep = [F.col(c) for c in parsed.columns if c != "_rec"]
-    return with_lineage(parsed.select(*keep, *fields))
+    out = parsed.select(*keep, *fields)
+    return with_lineage(out) if lineage else out
 
 
 def variant_text(v: Column | str) -> Column:
