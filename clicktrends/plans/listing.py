@@ -9,10 +9,12 @@ delivery (greatest ``arrived_at``, then greatest ``etag``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clicktrends.functions.files import file_name_of, file_time, source_dir_of
+from clicktrends.operators.joins import materialize
 
 CATALOG_COLUMNS = ["file_path", "first_arrival", "last_arrival", "size_bytes", "etag", "deliveries"]
 
@@ -64,6 +66,52 @@ def merge_listing(catalog: DataFrame | None, batch: DataFrame) -> DataFrame:
         .alias("deliveries"))
 
 
+CATALOG_PARTITION = "day_folder"
+
+
+def _catalog_schema() -> T.StructType:
+    return T.StructType([
+        T.StructField("file_path", T.StringType()),
+        T.StructField("first_arrival", T.TimestampNTZType()),
+        T.StructField("last_arrival", T.TimestampNTZType()),
+        T.StructField("size_bytes", T.LongType()),
+        T.StructField("etag", T.StringType()),
+        T.StructField("deliveries", T.LongType()),
+        T.StructField(CATALOG_PARTITION, T.StringType()),
+    ])
+
+
+def read_catalog(spark: SparkSession, catalog_path: str) -> DataFrame:
+    """The catalog table (empty before the first upsert)."""
+    try:
+        return spark.read.schema(_catalog_schema()).parquet(catalog_path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], _catalog_schema())
+        raise
+
+
+def upsert_listing(spark: SparkSession, catalog_path: str, batch: DataFrame) -> None:
+    """Merge one batch of listing rows into the catalog table, in place.
+
+    The table is partitioned by the day folder of each object; only the
+    partitions the batch touches are read and rewritten (dynamic partition
+    overwrite), every other partition stays as it is. The merged content is
+    checkpointed before the overwrite, so the job never reads what it replaces.
+    """
+    day = F.split(source_dir_of("file_path"), "/").getItem(0)
+    batch = materialize(batch.select("file_path", "arrived_at", "etag", "size_bytes")
+                        .withColumn(CATALOG_PARTITION, day))
+    touched = [r[0] for r in batch.select(CATALOG_PARTITION).distinct().collect()]
+    if not touched:
+        return
+    current = read_catalog(spark, catalog_path).where(F.col(CATALOG_PARTITION).isin(touched))
+    merged = merge_listing(current.drop(CATALOG_PARTITION), batch.drop(CATALOG_PARTITION))
+    merged = materialize(merged.withColumn(CATALOG_PARTITION, day))
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(CATALOG_PARTITION).parquet(catalog_path))
+
+
 def file_arrival_lag(listing: DataFrame) -> DataFrame:
     """Per object: time from its name, first arrival, deliveries and the lag in minutes."""
     per = listing.groupBy("file_path").agg(

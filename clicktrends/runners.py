@@ -210,16 +210,15 @@ def landing_object_catalog(spark: SparkSession, folder: str, batches: int = 4) -
     """Upsert the listing into a catalog table batch by batch, in arrival order.
 
     The listing is cut into ``batches`` arrival-time ranges (bounds from
-    approximate quantiles); each merge writes a new version of the catalog
-    table, which the next merge reads.
+    approximate quantiles); each batch is merged into the catalog table in
+    place, rewriting only the day partitions it touches.
     """
     rows = tables.landing_files(spark, folder)
     epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
     arrival = F.timestamp_diff("MICROSECOND", epoch, F.col("arrived_at"))
     bounds = rows.select(arrival.alias("t")).approxQuantile("t", [i / batches for i in range(1, batches)], 0.001)
     edges = [None, *sorted(set(bounds)), None]
-    base = new_run_dir(spark, "object-catalog")
-    catalog = None
+    path = new_run_dir(spark, "object-catalog")
     for i in range(len(edges) - 1):
         lo, hi = edges[i], edges[i + 1]
         cond = F.lit(True)
@@ -227,8 +226,5 @@ def landing_object_catalog(spark: SparkSession, folder: str, batches: int = 4) -
             cond = cond & (arrival >= F.lit(lo))
         if hi is not None:
             cond = cond & (arrival < F.lit(hi))
-        merged = listing.merge_listing(catalog, rows.where(cond))
-        path = f"{base}/v{i:04d}"
-        merged.write.mode("overwrite").parquet(path)
-        catalog = spark.read.parquet(path)
-    return catalog.select(*listing.CATALOG_COLUMNS)
+        listing.upsert_listing(spark, path, rows.where(cond))
+    return listing.read_catalog(spark, path).select(*listing.CATALOG_COLUMNS)
