@@ -43,17 +43,21 @@ class MissingFieldError(ValueError):
     """The input lacks a field the clean-up job needs; nothing was written."""
 
 
-def id_place_counts(records: DataFrame, keys: list[str], cut: bool = True) -> DataFrame:
+def id_place_counts(records: DataFrame, keys: list[str], cut: bool = True,
+                    sums: tuple[str, ...] = ()) -> DataFrame:
     """Clicks per ``keys`` and id text at each place (with presence flags).
 
     With ``cut`` the ids are shortened by the cleaning rule already (the rule
-    works per place), so junk ids collapse into few groups.
+    works per place), so junk ids collapse into few groups. ``sums`` names
+    numeric record fields summed alongside the click count.
     """
     to_value = (lambda c: cut_long_id(variant_text(c))) if cut else variant_text
     structs = [F.col("ip_geo").isNotNull().alias("_struct_ip_geo"),
                F.col("query").isNotNull().alias("_struct_query")]
-    narrow = records.select(*keys, *place_values(ID_FIELDS, to_value), *structs)
-    return narrow.groupBy(*narrow.columns).agg(F.count(F.lit(1)).alias("clicks"))
+    narrow = records.select(*keys, *place_values(ID_FIELDS, to_value), *structs, *sums)
+    groups = [c for c in narrow.columns if c not in sums]
+    return narrow.groupBy(*groups).agg(F.count(F.lit(1)).alias("clicks"),
+                                       *[F.sum(c).alias(c) for c in sums])
 
 
 def check_required_fields(counts: DataFrame) -> None:
@@ -69,7 +73,8 @@ def check_required_fields(counts: DataFrame) -> None:
 
 def resolved_id_counts(records: DataFrame, keys: list[str], cut: bool = True,
                        validate: bool = True,
-                       lineage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                       lineage: Callable[[DataFrame], DataFrame] | None = None,
+                       sums: tuple[str, ...] = ()) -> DataFrame:
     """Clicks per ``keys`` and raw id (``publisher_id``) after the folder's place rule.
 
     ``keys`` must include ``source_dir``, unless ``lineage`` is given: then
@@ -77,7 +82,7 @@ def resolved_id_counts(records: DataFrame, keys: list[str], cut: bool = True,
     and ``file_name`` on the (much smaller) per-file counts. The id is the raw
     text (cut when ``cut``), NULL when the chosen place has none.
     """
-    counts = materialize(id_place_counts(records, keys, cut))
+    counts = materialize(id_place_counts(records, keys, cut, sums))
     if validate:
         check_required_fields(counts)
     counts = counts.drop("_struct_ip_geo", "_struct_query")

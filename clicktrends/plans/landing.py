@@ -21,6 +21,7 @@ from clicktrends.operators.schema import place_flags, place_values, resolve_plac
 from clicktrends.operators.sketches import hash_sample
 from clicktrends.plans.ingest import clean_rows, resolved_id_counts
 from clicktrends.sources.records import (
+    COST_SCHEMA,
     COUNTRY_SCHEMA,
     ID_SCHEMA,
     JSON_OPTIONS,
@@ -141,6 +142,50 @@ def country_daily_clicks(lines: DataFrame) -> DataFrame:
             .groupBy("click_date", "country").agg(F.sum("clicks").cast("bigint").alias("clicks")))
 
 
+def publisher_cost_daily(lines: DataFrame) -> DataFrame:
+    """Clicks and click cost (sum of ``cost_micros``) per clean publisher id and file day.
+
+    The spend side of the top-five report: the id follows the clean-up rules
+    (per-folder place, cleaning, malformed lines as 'null'); clicks without a
+    cost add nothing to the cost.
+    """
+    raw = resolved_id_counts(clicks(lines, COST_SCHEMA, lineage=False), ["file_path"], cut=True,
+                             validate=False, lineage=with_lineage, sums=("cost_micros",))
+    return (raw.select(clean_publisher_id("publisher_id").alias("publisher_id"),
+                       day_of(file_time("file_name")).alias("click_date"), "clicks", "cost_micros")
+            .groupBy("publisher_id", "click_date")
+            .agg(F.sum("clicks").cast("bigint").alias("clicks"),
+                 F.coalesce(F.sum("cost_micros"), F.lit(0)).cast("bigint").alias("cost_micros")))
+
+
+_COUNTRIES = "ip_geo STRUCT<country: STRING>, query STRUCT<country: STRING>"
+
+
+def country_mismatch_daily(lines: DataFrame) -> DataFrame:
+    """Per file day: records whose IP country and query country can be compared, and how many differ.
+
+    Countries compare case-insensitively ('IN' = 'in'); a record counts as
+    compared when both countries are present. A high share of mismatches is a
+    signal of proxied or fraudulent traffic.
+    """
+    valid = lines.where(is_json_object("line"))
+    r = F.from_json("line", _COUNTRIES, JSON_OPTIONS)
+    pairs = valid.select("file_path", F.lower(r.getField("ip_geo").getField("country")).alias("geo"),
+                         F.lower(r.getField("query").getField("country")).alias("qry"))
+    both = F.col("geo").isNotNull() & F.col("qry").isNotNull()
+    per_file = pairs.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(both, F.lit(1))).alias("compared"),
+        F.count(F.when(both & (F.col("geo") != F.col("qry")), F.lit(1))).alias("mismatched"))
+    day = day_of(file_time(file_name_of("file_path")))
+    return (per_file.groupBy(day.alias("click_date"))
+            .agg(F.sum("records").cast("bigint").alias("records"),
+                 F.sum("compared").cast("bigint").alias("compared"),
+                 F.sum("mismatched").cast("bigint").alias("mismatched"))
+            .withColumn("mismatch_share",
+                        F.when(F.col("compared") > 0, F.col("mismatched") / F.col("compared")).cast("double")))
+
+
 # Record time stamps: 'yyyy-MM-ddTHH:mm:ss.SSSZ', UTC.
 RECORD_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
 

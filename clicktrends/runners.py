@@ -191,6 +191,14 @@ def folder_column_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return landing.folder_column_resolution(tables.landing_lines(spark, folder))
 
 
+def publisher_cost_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.publisher_cost_daily(tables.landing_lines(spark, folder))
+
+
+def country_mismatch_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.country_mismatch_daily(tables.landing_lines(spark, folder))
+
+
 def sampled_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     return landing.sampled_daily_totals(tables.landing_lines(spark, folder), fraction=0.1)
 

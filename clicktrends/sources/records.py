@@ -102,6 +102,8 @@ def narrow_schema(paths: list[str], schema: T.StructType = RECORD_SCHEMA) -> T.S
 
 # Where the publisher id may sit: what the clean-up job reads of a record.
 ID_SCHEMA = narrow_schema(["publisher_id", "ip_geo.publisher_id", "query.publisher_id"])
+# The id places plus the click's cost.
+COST_SCHEMA = narrow_schema(["publisher_id", "ip_geo.publisher_id", "query.publisher_id", "cost_micros"])
 # Where the country may sit.
 COUNTRY_SCHEMA = narrow_schema(["country", "ip_geo.country", "query.country"])
 
