@@ -195,3 +195,40 @@ def test_incremental_stop_and_resume_counts_each_object_once(spark):
     assert rows(incremental.read_committed(spark, out)) == sorted(CLEAN, key=str)
     assert incremental.ingest_increment(spark, listing, root, out, redeliveries="replace") == 1
     assert rows(incremental.read_committed(spark, out)) == sorted(CLEAN, key=str)
+
+
+def _files_of(path: str) -> dict[str, float]:
+    out = {}
+    for base, _, files in os.walk(path):
+        for f in files:
+            if f.endswith(".parquet"):
+                full = os.path.join(base, f)
+                out[os.path.relpath(full, path)] = os.path.getmtime(full)
+    return out
+
+
+def test_reload_days_replaces_only_reloaded_days(spark):
+    root, out = write_tree(TREE), new_dir()
+    other = [("va-900", dt.datetime(2024, 4, 2, 3, 4), "old.json", 7, "02/03", dt.date(2024, 4, 2)),
+             ("va-901", None, "old-undated.json", 3, "02/03", None)]
+    schema = ("publisher_id string, file_ts timestamp_ntz, file_name string, total_clicks bigint, "
+              "source_dir string, click_date date")
+    write_clean(spark.createDataFrame(other, schema), out, mode="overwrite")
+    ingest_click_logs(spark, root, out, mode="append")
+    ingest_click_logs(spark, root, out, mode="append")
+    april = {k: v for k, v in _files_of(out).items() if k.startswith("click_date=2024-04-02")}
+    incremental.reload_days(spark, root, out)
+    assert rows(read_clean(spark, out)) == sorted(CLEAN + other, key=str)
+    after = _files_of(out)
+    assert all(after.get(k) == v for k, v in april.items())
+
+
+def test_backfill_replaces_only_its_folders(spark):
+    root, out = write_tree(TREE), new_dir()
+    ingest_click_logs(spark, root, out)
+    stale = [("va-777", dt.datetime(2024, 5, 20, 10, 15), "gone.json", 9, "20/10", dt.date(2024, 5, 20))]
+    schema = ("publisher_id string, file_ts timestamp_ntz, file_name string, total_clicks bigint, "
+              "source_dir string, click_date date")
+    write_clean(spark.createDataFrame(stale, schema), out, mode="append")
+    incremental.backfill_folders(spark, root, "20", "20", out)
+    assert rows(read_clean(spark, out)) == sorted(CLEAN, key=str)
