@@ -12,13 +12,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktrends.session import shared_dir
+
 # Rows of a small side that may be broadcast: lookup tables of a few columns
 # (one row per folder, per publisher or per day) stay well under 100 MB.
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute once and keep in the checkpoint folder (reliable, lineage cut)."""
+    """Compute once and keep in the checkpoint folder (reliable, lineage cut).
+
+    Uses the session's shared checkpoint folder (see
+    :func:`clicktrends.session.shared_dir`).
+    """
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicktrends.operators.joins import materialize
+
 
 def group_totals(df: DataFrame, keys: str | list[str], measure: str = "total_clicks",
                  name: str = "total") -> DataFrame:
@@ -64,7 +66,7 @@ def dense_rank_all(df: DataFrame, value: str, rank_name: str = "rank") -> DataFr
     checkpointed so partition ids and in-partition positions stay fixed.
     """
     distinct = df.select(value).where(F.col(value).isNotNull()).distinct()
-    ordered = distinct.orderBy(F.col(value).desc()).checkpoint(eager=True)
+    ordered = materialize(distinct.orderBy(F.col(value).desc()))
     indexed = ordered.select(
         value,
         F.spark_partition_id().alias("_part"),
