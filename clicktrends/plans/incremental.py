@@ -27,20 +27,28 @@ from pyspark.sql import types as T
 
 from clicktrends.functions.files import file_name_of, source_dir_of
 from clicktrends.operators.joins import join_small, materialize
-from clicktrends.plans.ingest import clean_rows_from_files
+from clicktrends.operators.schema import place_flags
+from clicktrends.plans.ingest import ID_FIELDS, clean_rows_from_files, file_id_counts, rows_from_counts
+from clicktrends.sources.records import PLACES
 from clicktrends.sources.clean_table import CLEAN_COLUMNS, CLEAN_SCHEMA, read_clean, replace_days
 
 LOG_DIR = "_ingest_log"
 BATCH_COLUMN = "ingest_batch"
 
+# One log file per committed batch. 'object' rows name the objects the batch
+# ingested; 'folder' rows hold, per leaf folder, which places of the publisher
+# id the batch's records had (the folder's place is decided over all batches).
 LOG_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()),
     T.StructField("file_path", T.StringType()),
     T.StructField("source_dir", T.StringType()),
     T.StructField("file_name", T.StringType()),
     T.StructField("etag", T.StringType()),
     T.StructField("seq", T.LongType()),
     T.StructField(BATCH_COLUMN, T.StringType()),
+    *[T.StructField(f"_has__{p}__publisher_id", T.BooleanType()) for p in PLACES],
 ])
+FLAG_COLUMNS = [f"_has__{p}__publisher_id" for p in PLACES]
 
 
 def _replace_rows(spark: SparkSession, new_rows: DataFrame, clean_path: str,
@@ -103,7 +111,7 @@ def _log_path(clean_path: str) -> str:
 
 
 def ingest_log(spark: SparkSession, clean_path: str) -> DataFrame:
-    """Objects recorded as ingested (one row per object and committing batch)."""
+    """Everything committed: object rows and folder rows of every batch."""
     try:
         return (spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true")
                 .parquet(_log_path(clean_path)))
@@ -113,15 +121,26 @@ def ingest_log(spark: SparkSession, clean_path: str) -> DataFrame:
         raise
 
 
+def _latest_objects(spark: SparkSession, clean_path: str) -> DataFrame:
+    """Each ingested object with the entry of the last batch that ingested it."""
+    log = ingest_log(spark, clean_path).where(F.col("kind") == "object")
+    return log.withColumn("_r", F.row_number().over(
+        Window.partitionBy("file_path").orderBy(F.col("seq").desc()))).where(F.col("_r") == 1).drop("_r")
+
+
+def folder_state(spark: SparkSession, clean_path: str) -> DataFrame:
+    """Per leaf folder, the publisher-id places seen in all committed batches."""
+    log = ingest_log(spark, clean_path).where(F.col("kind") == "folder")
+    return log.groupBy("source_dir").agg(*[F.max(c).alias(c) for c in FLAG_COLUMNS])
+
+
 def read_committed(spark: SparkSession, clean_path: str) -> DataFrame:
     """The clean table as of the last committed batch.
 
-    For an object ingested more than once (a replaced re-delivery), only its
-    latest batch counts.
+    For an object ingested more than once (a replaced re-delivery, or a
+    folder whose id place changed), only its latest batch counts.
     """
-    log = ingest_log(spark, clean_path)
-    latest = log.withColumn("_r", F.row_number().over(
-        Window.partitionBy("file_path").orderBy(F.col("seq").desc()))).where(F.col("_r") == 1)
+    latest = _latest_objects(spark, clean_path)
     schema = T.StructType([*CLEAN_SCHEMA.fields, T.StructField(BATCH_COLUMN, T.StringType())])
     try:
         rows = spark.read.schema(schema).parquet(clean_path)
@@ -147,9 +166,7 @@ def plan_increment(spark: SparkSession, listing: DataFrame, clean_path: str, unt
     objects = visible.groupBy("file_path").agg(
         F.min("arrived_at").alias("first_arrival"),
         F.max_by("etag", F.struct("arrived_at", "etag")).alias("etag"))
-    log = ingest_log(spark, clean_path)
-    last = log.withColumn("_r", F.row_number().over(
-        Window.partitionBy("file_path").orderBy(F.col("seq").desc()))).where(F.col("_r") == 1)
+    last = _latest_objects(spark, clean_path)
     if redeliveries == "ignore":
         return objects.join(last.select("file_path"), "file_path", "left_anti")
     seen = last.select("file_path", F.col("etag").alias("_logged"))
@@ -157,25 +174,61 @@ def plan_increment(spark: SparkSession, listing: DataFrame, clean_path: str, unt
     return joined.where(F.col("_logged").isNull() | (F.col("_logged") != F.col("etag"))).drop("_logged")
 
 
-def write_increment(spark: SparkSession, planned: list, landing_root: str, clean_path: str) -> str:
-    """Write the rows of the planned objects under a new batch id (not yet visible)."""
+def _merge_flags(old: DataFrame, new: DataFrame) -> DataFrame:
+    both = old.unionByName(new)
+    return both.groupBy("source_dir").agg(*[F.max(c).alias(c) for c in FLAG_COLUMNS])
+
+
+def write_increment(spark: SparkSession, planned: list, landing_root: str, clean_path: str) -> tuple:
+    """Write the rows of the planned objects under a new batch id (not yet visible).
+
+    Each folder's id place is decided over everything committed so far plus
+    this batch. When the batch changes a folder's place, the folder's earlier
+    objects are ingested again in this batch, so the table always equals one
+    full ingest of the objects seen. Returns the batch id, the objects written
+    (planned and re-ingested, as (file_path, etag) pairs) and this batch's
+    folder flags, all of which :func:`commit_increment` records.
+    """
     batch = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
     root = landing_root.rstrip("/")
-    paths = [f"{root}/{r['file_path']}" for r in planned]
-    rows = clean_rows_from_files(spark, paths, validate=False, relative_root=root)
+    objects = [(r["file_path"], r["etag"]) for r in planned]
+    counts = file_id_counts(spark, [f"{root}/{p}" for p, _ in objects], relative_root=root)
+    batch_flags = materialize(place_flags(counts, "source_dir", ID_FIELDS))
+    old = folder_state(spark, clean_path)
+    merged = materialize(_merge_flags(old, batch_flags))
+    changed = (merged.join(old.select("source_dir", *[F.col(c).alias(f"_old{c}") for c in FLAG_COLUMNS]),
+                           "source_dir")
+               .where(F.greatest(*[(F.col(c) != F.col(f"_old{c}")).cast("int") for c in FLAG_COLUMNS]) > 0)
+               .select("source_dir"))
+    planned_paths = spark.createDataFrame([(p,) for p, _ in objects], "file_path string")
+    again = (_latest_objects(spark, clean_path).join(changed, "source_dir", "left_semi")
+             .join(planned_paths, "file_path", "left_anti").select("file_path", "etag").collect())
+    if again:
+        objects += [(r["file_path"], r["etag"]) for r in again]
+        extra = file_id_counts(spark, [f"{root}/{r['file_path']}" for r in again], relative_root=root)
+        counts = counts.unionByName(extra)
+    rows = rows_from_counts(counts, flags=merged)
     (rows.withColumn(BATCH_COLUMN, F.lit(batch))
          .repartition("click_date", "source_dir")
          .write.mode("append").partitionBy("click_date", BATCH_COLUMN).parquet(clean_path))
-    return batch
+    return batch, objects, batch_flags
 
 
-def commit_increment(spark: SparkSession, planned: list, batch: str, clean_path: str) -> None:
-    """Record the batch's objects in the log: a single-file write that makes the batch visible."""
+def commit_increment(spark: SparkSession, written: tuple, clean_path: str) -> None:
+    """Record the batch's objects and folder flags in one single-file write: the commit."""
+    batch, objects, batch_flags = written
     seq = (ingest_log(spark, clean_path).agg(F.max("seq")).first()[0] or 0) + 1
-    entries = spark.createDataFrame([(r["file_path"], r["etag"]) for r in planned], "file_path string, etag string")
-    log = entries.select("file_path", source_dir_of("file_path").alias("source_dir"),
-                         file_name_of("file_path").alias("file_name"), "etag",
-                         F.lit(seq).cast("bigint").alias("seq"), F.lit(batch).alias(BATCH_COLUMN))
+    entries = spark.createDataFrame(objects, "file_path string, etag string")
+    no_flags = [F.lit(None).cast("boolean").alias(c) for c in FLAG_COLUMNS]
+    object_rows = entries.select(F.lit("object").alias("kind"), "file_path",
+                                 source_dir_of("file_path").alias("source_dir"),
+                                 file_name_of("file_path").alias("file_name"), "etag", *no_flags)
+    folder_rows = batch_flags.select(F.lit("folder").alias("kind"), F.lit(None).cast("string").alias("file_path"),
+                                     "source_dir", F.lit(None).cast("string").alias("file_name"),
+                                     F.lit(None).cast("string").alias("etag"), *FLAG_COLUMNS)
+    log = object_rows.unionByName(folder_rows).select(
+        "kind", "file_path", "source_dir", "file_name", "etag",
+        F.lit(seq).cast("bigint").alias("seq"), F.lit(batch).alias(BATCH_COLUMN), *FLAG_COLUMNS)
     log.coalesce(1).write.mode("overwrite").parquet(f"{_log_path(clean_path)}/{batch}")
 
 
@@ -189,6 +242,5 @@ def ingest_increment(spark: SparkSession, listing: DataFrame, landing_root: str,
     planned = plan_increment(spark, listing, clean_path, until, redeliveries).orderBy("first_arrival").collect()
     if not planned:
         return 0
-    batch = write_increment(spark, planned, landing_root, clean_path)
-    commit_increment(spark, planned, batch, clean_path)
+    commit_increment(spark, write_increment(spark, planned, landing_root, clean_path), clean_path)
     return len(planned)

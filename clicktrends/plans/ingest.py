@@ -92,15 +92,17 @@ def resolved_id_counts(records: DataFrame, keys: list[str], cut: bool = True,
     return resolve_places(counts, flags, "source_dir", ID_FIELDS)
 
 
-def clean_rows(records: DataFrame, validate: bool = True, file_key: str | None = None,
-               lineage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """The clean table's rows from parsed click records (see the module notes).
+def rows_from_counts(counts: DataFrame, flags: DataFrame | None = None) -> DataFrame:
+    """Clean rows from per-file id counts (``source_dir``, ``file_name``, place columns, ``clicks``).
 
-    Records carry ``source_dir`` and ``file_name``, or only a raw per-file
-    ``file_key`` that ``lineage`` maps to them after the first aggregation.
+    ``flags`` (one row per folder, the columns of :func:`place_flags`) fixes
+    each folder's place; by default it is computed from ``counts``. An
+    incremental load passes the flags of everything loaded so far.
     """
-    keys = [file_key] if file_key else ["source_dir", "file_name"]
-    resolved = resolved_id_counts(records, keys, cut=True, validate=validate, lineage=lineage)
+    counts = counts.drop("_struct_ip_geo", "_struct_query")
+    if flags is None:
+        flags = place_flags(counts, "source_dir", ID_FIELDS)
+    resolved = resolve_places(counts, flags, "source_dir", ID_FIELDS)
     rows = (resolved.withColumn("publisher_id", clean_publisher_id("publisher_id"))
             .groupBy("source_dir", "file_name", "publisher_id")
             .agg(F.sum("clicks").cast("bigint").alias("total_clicks")))
@@ -109,6 +111,29 @@ def clean_rows(records: DataFrame, validate: bool = True, file_key: str | None =
             .select(*CLEAN_COLUMNS))
 
 
+def clean_rows(records: DataFrame, validate: bool = True, file_key: str | None = None,
+               lineage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The clean table's rows from parsed click records (see the module notes).
+
+    Records carry ``source_dir`` and ``file_name``, or only a raw per-file
+    ``file_key`` that ``lineage`` maps to them after the first aggregation.
+    """
+    keys = [file_key] if file_key else ["source_dir", "file_name"]
+    counts = materialize(id_place_counts(records, keys, cut=True))
+    if validate:
+        check_required_fields(counts)
+    if lineage is not None:
+        counts = lineage(counts)
+    return rows_from_counts(counts)
+
+
+def file_id_counts(spark: SparkSession, source: str | list[str],
+                   relative_root: str | None = None) -> DataFrame:
+    """Checkpointed per-file id counts of the landing files under ``source``, with their lineage."""
+    counts = materialize(id_place_counts(scan_click_files(spark, source, schema=ID_SCHEMA), ["file_uri"]))
+    return add_file_lineage(counts, source, relative_root=relative_root)
+
+
 def ingest_click_logs(spark: SparkSession, source: str | list[str], clean_path: str,
                       mode: str = "overwrite", relative_root: str | None = None) -> None:
     """Run the clean-up job: read every file under ``source`` and write the clean table.

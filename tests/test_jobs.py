@@ -232,3 +232,26 @@ def test_backfill_replaces_only_its_folders(spark):
     write_clean(spark.createDataFrame(stale, schema), out, mode="append")
     incremental.backfill_folders(spark, root, "20", "20", out)
     assert rows(read_clean(spark, out)) == sorted(CLEAN, key=str)
+
+
+def test_incremental_equals_full_ingest_when_a_folder_changes_place(spark):
+    tree = dict(TREE)
+    tree["22/05/e-2024-05-22-05-00-00.json"] = [
+        '{"click_id":20,"ip_geo":{"country":"US"},"query":{"publisher_id":"va-555"}}',
+        '{"click_id":21,"ip_geo":{"country":"US"},"query":{"publisher_id":"va-555"}}',
+    ]
+    tree["22/05/f-2024-05-22-05-30-00.json"] = [
+        '{"click_id":22,"publisher_id":"VA-777","ip_geo":{"country":"US"},"query":{}}',
+    ]
+    root, full, inc = write_tree(tree), new_dir(), new_dir()
+    ingest_click_logs(spark, root, full)
+    order = sorted(p for p in tree if not p.startswith("22/05/f")) + ["22/05/f-2024-05-22-05-30-00.json"]
+    arrivals = [(p, dt.datetime(2024, 5, 23, i), f"e{i}", 1) for i, p in enumerate(order)]
+    listing = spark.createDataFrame(arrivals, "file_path string, arrived_at timestamp_ntz, etag string, size_bytes bigint")
+    assert incremental.ingest_increment(spark, listing, root, inc, until=dt.datetime(2024, 5, 23, 4)) == 5
+    before = {(r.file_name, r.publisher_id) for r in incremental.read_committed(spark, inc).collect()}
+    assert ("e-2024-05-22-05-00-00.json", "va-555") in before
+    assert incremental.ingest_increment(spark, listing, root, inc) == 1
+    after = rows(incremental.read_committed(spark, inc))
+    assert after == rows(read_clean(spark, full))
+    assert ("e-2024-05-22-05-00-00.json", "null") in {(r[2], r[0]) for r in after}
