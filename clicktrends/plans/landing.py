@@ -23,6 +23,7 @@ from clicktrends.plans.ingest import clean_rows, resolved_id_counts
 from clicktrends.sources.records import (
     COST_SCHEMA,
     COUNTRY_SCHEMA,
+    DEVICE_SCHEMA,
     ID_SCHEMA,
     JSON_OPTIONS,
     PLACES,
@@ -158,6 +159,19 @@ def publisher_cost_daily(lines: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("cost_micros"), F.lit(0)).cast("bigint").alias("cost_micros")))
 
 
+def device_mix_per_publisher(lines: DataFrame) -> DataFrame:
+    """Clicks per clean publisher id and device, the device's case folded ('Mobile' = 'mobile').
+
+    Ids follow the clean-up rules; a click without a device (or a malformed
+    line) has a NULL device.
+    """
+    recs = clicks(lines, DEVICE_SCHEMA, lineage=False).withColumn(
+        "device", F.lower(F.col("query").getField("device")))
+    raw = resolved_id_counts(recs, ["file_path", "device"], cut=True, validate=False, lineage=with_lineage)
+    return (raw.select(clean_publisher_id("publisher_id").alias("publisher_id"), "device", "clicks")
+            .groupBy("publisher_id", "device").agg(F.sum("clicks").cast("bigint").alias("clicks")))
+
+
 _COUNTRIES = "ip_geo STRUCT<country: STRING>, query STRUCT<country: STRING>"
 
 

@@ -195,6 +195,10 @@ def publisher_cost_daily(spark: SparkSession, folder: str) -> DataFrame:
     return landing.publisher_cost_daily(tables.landing_lines(spark, folder))
 
 
+def device_mix_per_publisher(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.device_mix_per_publisher(tables.landing_lines(spark, folder))
+
+
 def country_mismatch_daily(spark: SparkSession, folder: str) -> DataFrame:
     return landing.country_mismatch_daily(tables.landing_lines(spark, folder))
 

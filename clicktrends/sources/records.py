@@ -104,6 +104,8 @@ def narrow_schema(paths: list[str], schema: T.StructType = RECORD_SCHEMA) -> T.S
 ID_SCHEMA = narrow_schema(["publisher_id", "ip_geo.publisher_id", "query.publisher_id"])
 # The id places plus the click's cost.
 COST_SCHEMA = narrow_schema(["publisher_id", "ip_geo.publisher_id", "query.publisher_id", "cost_micros"])
+# The id places plus the query's device.
+DEVICE_SCHEMA = narrow_schema(["publisher_id", "ip_geo.publisher_id", "query.publisher_id", "query.device"])
 # Where the country may sit.
 COUNTRY_SCHEMA = narrow_schema(["country", "ip_geo.country", "query.country"])
 
