@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from clicktrends.functions.files import day_of, file_name_of, file_time, hour_of, minute_label, source_dir_of
 from clicktrends.functions.ids import clean_publisher_id, id_outcome
-from clicktrends.operators.joins import materialize
+from clicktrends.operators.joins import join_small, materialize
 from clicktrends.operators.schema import place_flags, place_values, resolve_places
 from clicktrends.operators.sketches import hash_sample
 from clicktrends.plans.ingest import clean_rows, resolved_id_counts
@@ -242,18 +242,23 @@ def late_records_per_day(lines: DataFrame, late_after_hours: float = 1.0) -> Dat
 def repeated_click_records(lines: DataFrame) -> DataFrame:
     """Click ids found on two or more lines: copies, objects, and whether all copies are identical.
 
-    Identity of the texts is checked with min = max of the line, which
-    aggregates map-side, so a click id sent very many times never gathers its
-    lines in one place.
+    Two passes keep the shuffle small: the first moves only (click id, count)
+    with map-side partial counts and keeps the ids seen twice or more; the
+    second looks at just the lines of those ids (a checked broadcast of the
+    ids), counts their objects and compares their texts exactly. A click id
+    sent very many times is counted map-side and never gathers its lines in
+    one place.
     """
     valid = lines.where(is_json_object("line"))
-    ids = valid.select("file_path", "line", F.from_json("line", "click_id BIGINT").getField("click_id").alias("click_id"))
-    return (ids.where(F.col("click_id").isNotNull())
-            .groupBy("click_id")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("copies"),
-                 F.countDistinct("file_path").cast("bigint").alias("objects"),
-                 (F.min("line") == F.max("line")).alias("identical"))
-            .where(F.col("copies") >= 2))
+    ids = valid.select("file_path", "line",
+                       F.from_json("line", "click_id BIGINT").getField("click_id").alias("click_id"))
+    ids = ids.where(F.col("click_id").isNotNull())
+    repeated = ids.groupBy("click_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("click_id")
+    copies = join_small(ids, repeated, "click_id", "left_semi")
+    return copies.groupBy("click_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("copies"),
+        F.countDistinct("file_path").cast("bigint").alias("objects"),
+        (F.min("line") == F.max("line")).alias("identical"))
 
 
 def kind_of_schema(schema: Column) -> Column:
