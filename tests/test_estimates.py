@@ -16,7 +16,9 @@ from tests.helpers import duck_rows
 DAY = "CAST(date AS DATE)"
 
 
-def test_approx_distinct_publishers_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_approx_distinct_publishers_within_five_percent(spark, request, tables):
+    sf001 = request.getfixturevalue(tables)
     got = {r.click_date: r.publishers_est for r in runners.approx_distinct_publishers_daily(spark, sf001).collect()}
     _, exact = duck_rows(sf001, f"SELECT {DAY}, count(DISTINCT publisher_id) FROM clean_history GROUP BY 1")
     assert set(got) == {d for d, _ in exact}
@@ -24,7 +26,9 @@ def test_approx_distinct_publishers_within_five_percent(spark, sf001):
         assert abs(got[day] - n) <= 0.05 * n
 
 
-def test_approx_quantiles_rank_bounds(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_approx_quantiles_rank_bounds(spark, request, tables):
+    sf001 = request.getfixturevalue(tables)
     got = {r.click_date: r for r in runners.approx_file_click_quantiles(spark, sf001).collect()}
     _, values = duck_rows(sf001, f"SELECT {DAY}, list(total_clicks) FROM clean_history GROUP BY 1")
     for day, vals in values:
@@ -37,7 +41,9 @@ def test_approx_quantiles_rank_bounds(spark, sf001):
             assert min(abs(r - q * n) for r in ranks) <= max(0.01 * n, 1)
 
 
-def test_approx_heavy_publishers_bounds(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_approx_heavy_publishers_bounds(spark, request, tables):
+    sf001 = request.getfixturevalue(tables)
     got = {r.publisher_id: r.clicks_est for r in runners.approx_heavy_publishers(spark, sf001).collect()}
     _, exact = duck_rows(sf001, "SELECT publisher_id, sum(total_clicks) FROM clean_history GROUP BY 1")
     total = sum(c for _, c in exact)
@@ -83,7 +89,9 @@ def _kind(v) -> str:
     return "array"
 
 
-def test_field_catalog_matches_python_json(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_field_catalog_matches_python_json(spark, request, tables):
+    sf001 = request.getfixturevalue(tables)
     got = {(r.field_path, r.kind): r.records for r in runners.inferred_field_catalog(spark, sf001).collect()}
     lines = duckdb.sql(f"SELECT line FROM read_parquet('{sf001}/landing_lines.parquet')").fetchall()
     want: collections.Counter = collections.Counter()
@@ -106,7 +114,9 @@ def test_field_catalog_matches_python_json(spark, sf001):
     assert got == dict(want)
 
 
-def test_forecast_extends_the_smoothed_trend(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_forecast_extends_the_smoothed_trend(spark, request, tables):
+    sf001 = request.getfixturevalue(tables)
     out = runners.publisher_click_forecast(spark, sf001).collect()
     _, series = duck_rows(sf001, f"""
         WITH t AS (SELECT publisher_id, sum(total_clicks) AS total FROM clean_history GROUP BY 1),
