@@ -33,12 +33,16 @@ def gaussian_weights(sigma: float = 1.0, truncate: float = 4.0) -> list[float]:
 
 
 def gaussian_smooth(df: DataFrame, key: str | list[str], order: str, value: str,
-                    sigma: float = 1.0, truncate: float = 4.0, out: str = "smoothed") -> DataFrame:
+                    sigma: float = 1.0, truncate: float = 4.0, out: str = "smoothed",
+                    integer_output: bool = False) -> DataFrame:
     """Add the smoothed value of each row's position in its key's series.
 
     Rows with a NULL ``value`` or ``order`` must be removed first (and there
     must be one row per key and order value), because positions are counted
-    over the rows present.
+    over the rows present. With ``integer_output`` the result is truncated to
+    a BIGINT, as a filter over integer input returns integers; it is rounded
+    to 9 decimals first, so summation noise never drops a whole number to the
+    integer below.
     """
     keys = [key] if isinstance(key, str) else list(key)
     weights = gaussian_weights(sigma, truncate)
@@ -59,4 +63,6 @@ def gaussian_smooth(df: DataFrame, key: str | list[str], order: str, value: str,
         mirrored = F.least(q, 2 * n - 1 - q)
         term = F.lit(w) * F.element_at(F.col("_near"), (mirrored - start + 1).cast("int"))
         total = term if total is None else total + term
+    if integer_output:
+        total = F.floor(F.round(total, 9)).cast("bigint")
     return staged.withColumn(out, total).drop("_i", "_n", "_near")

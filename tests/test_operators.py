@@ -66,6 +66,21 @@ def test_gaussian_smooth_known_values(spark):
         assert got[f"p{k}"] == pytest.approx(brute_smooth(xs), abs=1e-9)
 
 
+INTEGER_SERIES = [[7], [35, 64], [1, 2, 3, 3, 4], [186, 239, 341, 459, 369, 178],
+                  [0, 4, 53, 241, 398, 241, 53, 4, 0]]
+
+
+def test_gaussian_smooth_integer_output(spark):
+    out = gaussian_smooth(_series_df(spark, SERIES), "key", "day", "value", integer_output=True)
+    got: dict[str, list[int]] = {}
+    for r in out.orderBy("key", "day").collect():
+        got.setdefault(r.key, []).append(r.smoothed)
+    assert [got[f"p{k}"] for k in range(len(SERIES))] == INTEGER_SERIES
+    constant = spark.createDataFrame([("c", dt.date(2024, 5, d), 1200) for d in range(1, 20)],
+                                     "key string, day date, value bigint")
+    assert {r.smoothed for r in gaussian_smooth(constant, "key", "day", "value", integer_output=True).collect()} == {1200}
+
+
 def test_gaussian_smooth_laws(spark):
     rnd = random.Random(7)
     series = [([rnd.randint(0, 5000) for _ in range(n)], None) for n in range(1, 40)]
