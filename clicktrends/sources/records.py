@@ -241,19 +241,20 @@ def reader_options_for(root: str | list[str]) -> dict[str, str]:
     return dict(ANONYMOUS_S3_OPTIONS) if first.startswith("s3a://") else {}
 
 
-def read_lines(spark: SparkSession, root: str | list[str], relative_root: str | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, root: str | list[str], relative_root: str | None = None,
+               lineage: bool = True) -> DataFrame:
     """Every physical line of every file under ``root`` (any depth), blank ones included.
 
-    Columns: ``line`` plus ``file_path`` (relative to the root), ``source_dir``
-    and ``file_name``.
+    Columns: ``line``, ``_block`` (start of the file split) and, with
+    ``lineage``, ``file_path`` (relative to the root), ``source_dir`` and
+    ``file_name``; without it the raw ``file_uri``, for jobs that count per
+    file first and add the lineage with :func:`add_file_lineage`.
     """
     df = (spark.read.options(**reader_options_for(root)).option("recursiveFileLookup", "true")
           .text(root).withColumnRenamed("value", "line"))
-    base = relative_root if relative_root is not None else (root if isinstance(root, str) else None)
-    full = decoded_path(F.col("_metadata.file_path"))
-    path = relative_to(full, base) if base else full
-    return with_lineage(df.select("line", path.alias("file_path"),
-                                  F.col("_metadata.file_block_start").alias("_block")))
+    raw = df.select("line", F.col("_metadata.file_path").alias("file_uri"),
+                    F.col("_metadata.file_block_start").alias("_block"))
+    return add_file_lineage(raw, root, relative_root=relative_root) if lineage else raw
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
