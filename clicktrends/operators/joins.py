@@ -30,8 +30,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def join_small(big: DataFrame, small: DataFrame, on: str | list[str] | Column,
-               how: str = "inner", max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only if it is proven small."""
-    small = materialize(small)
+               how: str = "inner", max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+               materialized: bool = False) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only if it is proven small.
+
+    Pass ``materialized=True`` when ``small`` was already checkpointed.
+    """
+    if not materialized:
+        small = materialize(small)
     side = F.broadcast(small) if small.count() <= max_rows else small
     return big.join(side, on, how)

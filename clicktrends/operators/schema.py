@@ -138,7 +138,7 @@ def place_flags(df: DataFrame, group: str | list[str], fields: dict[str, tuple[s
 
 
 def resolve_places(df: DataFrame, flags: DataFrame, group: str | list[str],
-                   fields: dict[str, tuple[str, ...]]) -> DataFrame:
+                   fields: dict[str, tuple[str, ...]], flags_materialized: bool = False) -> DataFrame:
     """Replace the candidate columns by one column per name, chosen per group.
 
     ``df`` carries the columns of :func:`place_values` (possibly already
@@ -147,7 +147,7 @@ def resolve_places(df: DataFrame, flags: DataFrame, group: str | list[str],
     """
     groups = [group] if isinstance(group, str) else group
     row_flags = [c for c in df.columns if c.startswith("_has__")]
-    joined = join_small(df.drop(*row_flags), flags, groups, "inner")
+    joined = join_small(df.drop(*row_flags), flags, groups, "inner", materialized=flags_materialized)
     out = []
     for name, places in fields.items():
         chosen = None

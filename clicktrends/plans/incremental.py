@@ -193,7 +193,7 @@ def write_increment(spark: SparkSession, planned: list, landing_root: str, clean
     root = landing_root.rstrip("/")
     objects = [(r["file_path"], r["etag"]) for r in planned]
     counts = file_id_counts(spark, [f"{root}/{p}" for p, _ in objects], relative_root=root)
-    batch_flags = materialize(place_flags(counts, "source_dir", ID_FIELDS))
+    batch_flags = place_flags(counts, "source_dir", ID_FIELDS)
     old = folder_state(spark, clean_path)
     merged = materialize(_merge_flags(old, batch_flags))
     changed = (merged.join(old.select("source_dir", *[F.col(c).alias(f"_old{c}") for c in FLAG_COLUMNS]),

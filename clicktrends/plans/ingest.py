@@ -95,14 +95,15 @@ def resolved_id_counts(records: DataFrame, keys: list[str], cut: bool = True,
 def rows_from_counts(counts: DataFrame, flags: DataFrame | None = None) -> DataFrame:
     """Clean rows from per-file id counts (``source_dir``, ``file_name``, place columns, ``clicks``).
 
-    ``flags`` (one row per folder, the columns of :func:`place_flags`) fixes
-    each folder's place; by default it is computed from ``counts``. An
-    incremental load passes the flags of everything loaded so far.
+    ``flags`` (one row per folder, the columns of :func:`place_flags`, already
+    checkpointed) fixes each folder's place; by default it is computed from
+    ``counts``. An incremental load passes the flags of everything loaded so far.
     """
     counts = counts.drop("_struct_ip_geo", "_struct_query")
-    if flags is None:
+    given = flags is not None
+    if not given:
         flags = place_flags(counts, "source_dir", ID_FIELDS)
-    resolved = resolve_places(counts, flags, "source_dir", ID_FIELDS)
+    resolved = resolve_places(counts, flags, "source_dir", ID_FIELDS, flags_materialized=given)
     rows = (resolved.withColumn("publisher_id", clean_publisher_id("publisher_id"))
             .groupBy("source_dir", "file_name", "publisher_id")
             .agg(F.sum("clicks").cast("bigint").alias("total_clicks")))
