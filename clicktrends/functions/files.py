@@ -96,6 +96,28 @@ def hour_of(ts: Column | str) -> Column:
                                     F.hour(c), F.lit(0), F.lit(0))
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-free time (BIGINT).
+
+    Built from the calendar day and the time of day, so no session time zone
+    (and no daylight-saving shift) takes part.
+    """
+    c = _col(ts)
+    micros_of_day = (F.hour(c).cast("bigint") * 3_600_000_000 + F.minute(c).cast("bigint") * 60_000_000
+                     + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("bigint"))
+    return F.unix_date(F.to_date(c)).cast("bigint") * 86_400_000_000 + micros_of_day
+
+
+def hours_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in hours (DOUBLE) for zone-free times."""
+    return (epoch_micros(end) - epoch_micros(start)) / 3.6e9
+
+
+def minutes_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in minutes (DOUBLE) for zone-free times."""
+    return (epoch_micros(end) - epoch_micros(start)) / 6.0e7
+
+
 def relative_to(path: Column | str, root: str) -> Column:
     """Path relative to a root folder.
 

@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicktrends.functions.files import day_of, file_name_of, file_time, hour_of, minute_label, source_dir_of
+from clicktrends.functions.files import (
+    day_of,
+    file_name_of,
+    file_time,
+    hour_of,
+    hours_between,
+    minute_label,
+    source_dir_of,
+)
 from clicktrends.functions.ids import clean_publisher_id, id_outcome
 from clicktrends.operators.joins import join_small, materialize
 from clicktrends.operators.schema import place_flags, place_values, resolve_places
@@ -230,7 +238,7 @@ def late_records_per_day(lines: DataFrame, late_after_hours: float = 1.0) -> Dat
     texts = valid.select("file_path", F.from_json("line", "ts STRING").getField("ts").alias("ts_text"))
     timed = texts.select(file_time(file_name_of("file_path")).alias("file_ts"),
                          record_time("ts_text").alias("rec_ts"))
-    lag_hours = F.timestamp_diff("MICROSECOND", F.col("rec_ts"), F.col("file_ts")) / 3.6e9
+    lag_hours = hours_between("rec_ts", "file_ts")
     late = lag_hours > F.lit(late_after_hours)
     per_day = (timed.groupBy(day_of("file_ts").alias("click_date"))
                .agg(F.count(F.lit(1)).cast("bigint").alias("records"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicktrends.functions.files import file_name_of, file_time, source_dir_of
+from clicktrends.functions.files import file_name_of, file_time, minutes_between, source_dir_of
 from clicktrends.operators.joins import materialize
 
 CATALOG_COLUMNS = ["file_path", "first_arrival", "last_arrival", "size_bytes", "etag", "deliveries"]
@@ -118,7 +118,7 @@ def file_arrival_lag(listing: DataFrame) -> DataFrame:
         F.min("arrived_at").alias("first_arrival"),
         F.countDistinct("arrived_at", "etag").cast("bigint").alias("deliveries"))
     ts = file_time(file_name_of("file_path"))
-    lag = F.timestamp_diff("MICROSECOND", F.col("file_ts"), F.col("first_arrival")) / 6.0e7
+    lag = minutes_between("file_ts", "first_arrival")
     return (per.withColumn("file_ts", ts)
             .select("file_path", "file_ts", "first_arrival", "deliveries", lag.cast("double").alias("lag_minutes")))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clicktrends import tables
 from clicktrends.plans import landing, listing, report, trend
+from clicktrends.functions.files import epoch_micros
 from clicktrends.plans.jobs import export_report
 from clicktrends.session import new_run_dir
 from clicktrends.sources.clean_table import read_clean, write_clean
@@ -226,8 +227,7 @@ def landing_object_catalog(spark: SparkSession, folder: str, batches: int = 4) -
     place, rewriting only the day partitions it touches.
     """
     rows = tables.landing_files(spark, folder)
-    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
-    arrival = F.timestamp_diff("MICROSECOND", epoch, F.col("arrived_at"))
+    arrival = epoch_micros("arrived_at")
     bounds = rows.select(arrival.alias("t")).approxQuantile("t", [i / batches for i in range(1, batches)], 0.001)
     edges = [None, *sorted(set(bounds)), None]
     path = new_run_dir(spark, "object-catalog")

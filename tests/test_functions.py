@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from clicktrends.functions import (
     clean_publisher_id,
+    epoch_micros,
+    hours_between,
     day_of,
     file_name_of,
     file_time,
@@ -83,3 +85,15 @@ def test_floor_div(spark):
     assert [r[0] for r in df.select(floor_div("v", 1000)).collect()] == [0, 1, 1, -1, None]
     with pytest.raises(ValueError):
         floor_div(F.col("v"), 0)
+
+
+def test_time_differences_ignore_the_session_time_zone(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 1, 30), dt.datetime(2024, 3, 10, 3, 30, 0, 250000))],
+                               "a timestamp_ntz, b timestamp_ntz")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = df.select(hours_between("a", "b").alias("h"), epoch_micros("a").alias("e")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert row.h == pytest.approx(2.0 + 0.25 / 3600)
+    assert row.e == int((dt.datetime(2024, 3, 10, 1, 30) - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
