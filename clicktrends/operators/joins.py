@@ -40,3 +40,23 @@ def join_small(big: DataFrame, small: DataFrame, on: str | list[str] | Column,
         small = materialize(small)
     side = F.broadcast(small) if small.count() <= max_rows else small
     return big.join(side, on, how)
+
+
+# Up to this many listed values become a literal IN filter.
+DEFAULT_MAX_LITERALS = 1000
+
+
+def keep_listed(df: DataFrame, key: str, listed: DataFrame, max_literals: int = DEFAULT_MAX_LITERALS) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is among the values of ``listed`` (one column; NULL matches nothing).
+
+    A short list becomes a literal ``IN`` filter, which Parquet scans push down
+    to skip row groups; a list longer than ``max_literals`` becomes a semi join
+    (broadcast once its size is checked). At most ``max_literals + 1`` values
+    are fetched to decide.
+    """
+    column = listed.columns[0]
+    values = [r[0] for r in listed.where(F.col(column).isNotNull()).distinct()
+              .limit(max_literals + 1).collect()]
+    if len(values) <= max_literals:
+        return df.where(F.col(key).isin(values)) if values else df.where(F.lit(False))
+    return join_small(df, listed.select(F.col(column).alias(key)), key, "left_semi")

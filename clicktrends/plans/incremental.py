@@ -209,7 +209,7 @@ def write_increment(spark: SparkSession, planned: list, landing_root: str, clean
         counts = counts.unionByName(extra)
     rows = rows_from_counts(counts, flags=merged)
     (rows.withColumn(BATCH_COLUMN, F.lit(batch))
-         .repartition("click_date", "source_dir")
+         .repartition("click_date", "source_dir").sortWithinPartitions("click_date", "publisher_id")
          .write.mode("append").partitionBy("click_date", BATCH_COLUMN).parquet(clean_path))
     return batch, objects, batch_flags
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrends.functions.numbers import floor_div
-from clicktrends.operators.joins import join_small
+from clicktrends.operators.joins import join_small, keep_listed
 from clicktrends.operators.ranking import dense_rank_all, group_totals, keep_keys, top_k_dense
 from clicktrends.operators.sketches import approx_distinct_by, approx_quantiles_by, heavy_hitters
 
@@ -154,13 +154,16 @@ def watched_ids(watched: DataFrame, list_name: str | None = None) -> DataFrame:
 def watched_publishers_daily(clean: DataFrame, watched: DataFrame) -> DataFrame:
     """Daily clicks of each listed id, matched as exact text, per list.
 
-    The lists are small (checked before broadcasting), so the clean rows are
-    filtered by a broadcast join before anything is aggregated.
+    The clean rows are first cut to the listed ids (a literal filter the scan
+    can push down, for short lists), then aggregated per id and day, and only
+    then joined to the lists (an id may be on several lists).
     """
-    matched = join_small(clean.select("publisher_id", "click_date", "total_clicks"),
-                         watched_ids(watched), "publisher_id")
-    return (matched.groupBy("list_name", "publisher_id", "click_date")
-            .agg(F.sum("total_clicks").cast("bigint").alias("total_clicks")))
+    ids = watched_ids(watched)
+    listed = keep_listed(clean.select("publisher_id", "click_date", "total_clicks"), "publisher_id",
+                         ids.select("publisher_id"))
+    daily = publisher_daily_totals(listed)
+    return (join_small(daily, ids, "publisher_id")
+            .select("list_name", "publisher_id", "click_date", "total_clicks"))
 
 
 def approx_distinct_publishers_daily(clean: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrends.functions.numbers import floor_div
-from clicktrends.operators.joins import join_small
+from clicktrends.operators.joins import keep_listed
 from clicktrends.operators.smoothing import gaussian_smooth
 from clicktrends.plans.report import publisher_daily_totals, top_publishers_report, watched_ids
 
@@ -46,8 +46,8 @@ def smoothed_trend_all_publishers(clean: DataFrame, sigma: float = 1.0) -> DataF
 def watched_publishers_trend(clean: DataFrame, watched: DataFrame, list_name: str = "weekly_review",
                              unit: int = 1000, sigma: float = 1.0) -> DataFrame:
     """Smoothed trend, in thousands, of the ids on one analyst list."""
-    ids = watched_ids(watched, list_name).select("publisher_id").distinct()
-    listed = join_small(clean.where(F.col("click_date").isNotNull()), ids, "publisher_id")
+    ids = watched_ids(watched, list_name).select("publisher_id")
+    listed = keep_listed(clean.where(F.col("click_date").isNotNull()), "publisher_id", ids)
     return smoothed_trend(publisher_daily_totals(listed), unit, sigma)
 
 

@@ -57,8 +57,11 @@ def read_clean(spark: SparkSession, path: str) -> DataFrame:
 
 def _for_write(df: DataFrame) -> DataFrame:
     # One writer per (day, leaf folder): few files per day partition, and a hot
-    # folder's rows (already aggregated) stay in one task.
-    return df.select(*CLEAN_COLUMNS).repartition(PARTITION_COLUMN, "source_dir")
+    # folder's rows (already aggregated) stay in one task. Rows are ordered by
+    # publisher inside each day, so Parquet row-group statistics let a filter
+    # on publisher ids skip most of a day's data.
+    return (df.select(*CLEAN_COLUMNS).repartition(PARTITION_COLUMN, "source_dir")
+            .sortWithinPartitions(PARTITION_COLUMN, "publisher_id"))
 
 
 def write_clean(df: DataFrame, path: str, mode: str = "append") -> None:

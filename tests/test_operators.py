@@ -215,3 +215,14 @@ def test_join_small_broadcasts_only_under_the_limit(spark):
         assert capped.count() == 1000
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_keep_listed_literal_and_join_paths(spark):
+    from clicktrends.operators.joins import keep_listed
+    df = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3), (None, 4), ("", 5)], "k string, v int")
+    ids = spark.createDataFrame([("a",), ("",), (None,), ("a",)], "id string")
+    short = keep_listed(df, "k", ids)
+    assert sorted(r.v for r in short.collect()) == [1, 5]
+    assert " IN (" in short._jdf.queryExecution().optimizedPlan().toString()
+    long_list = keep_listed(df, "k", ids, max_literals=1)
+    assert sorted(r.v for r in long_list.collect()) == [1, 5]
