@@ -255,3 +255,28 @@ def test_incremental_equals_full_ingest_when_a_folder_changes_place(spark):
     after = rows(incremental.read_committed(spark, inc))
     assert after == rows(read_clean(spark, full))
     assert ("e-2024-05-22-05-00-00.json", "null") in {(r[2], r[0]) for r in after}
+
+
+def test_catalog_upsert_is_idempotent_and_takes_later_deliveries(spark):
+    from clicktrends.plans import listing
+    schema = "file_path string, arrived_at timestamp_ntz, size_bytes bigint, etag string"
+    first = spark.createDataFrame([
+        ("click_log/2024/05/20/10/a.json", dt.datetime(2024, 5, 20, 10, 20), 100, "e1"),
+        ("click_log/2024/05/20/10/a.json", dt.datetime(2024, 5, 20, 10, 20), 100, "e1"),
+        ("click_log/2024/05/21/00/b.json", dt.datetime(2024, 5, 21, 0, 5), 0, "e2"),
+    ], schema)
+    later = spark.createDataFrame([("click_log/2024/05/20/10/a.json", dt.datetime(2024, 5, 22, 9, 0), 100, "e3")], schema)
+    path = new_dir()
+    listing.upsert_listing(spark, path, first)
+    once = rows(listing.read_catalog(spark, path))
+    listing.upsert_listing(spark, path, first)
+    assert rows(listing.read_catalog(spark, path)) == once
+    day21 = _files_of(path)
+    listing.upsert_listing(spark, path, later)
+    got = {r.file_path: r for r in listing.read_catalog(spark, path).collect()}
+    a = got["click_log/2024/05/20/10/a.json"]
+    assert (a.first_arrival, a.last_arrival, a.etag, a.deliveries) == (
+        dt.datetime(2024, 5, 20, 10, 20), dt.datetime(2024, 5, 22, 9, 0), "e3", 2)
+    assert got["click_log/2024/05/21/00/b.json"].deliveries == 1
+    assert {k: v for k, v in _files_of(path).items() if "day_folder=21" in k} == \
+        {k: v for k, v in day21.items() if "day_folder=21" in k}
