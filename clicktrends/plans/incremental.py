@@ -214,10 +214,15 @@ def write_increment(spark: SparkSession, planned: list, landing_root: str, clean
     return batch, objects, batch_flags
 
 
-def commit_increment(spark: SparkSession, written: tuple, clean_path: str) -> None:
+def next_seq(spark: SparkSession, clean_path: str) -> int:
+    """The sequence number the next committed batch gets."""
+    return (ingest_log(spark, clean_path).agg(F.max("seq")).first()[0] or 0) + 1
+
+
+def commit_increment(spark: SparkSession, written: tuple, clean_path: str, seq: int | None = None) -> None:
     """Record the batch's objects and folder flags in one single-file write: the commit."""
     batch, objects, batch_flags = written
-    seq = (ingest_log(spark, clean_path).agg(F.max("seq")).first()[0] or 0) + 1
+    seq = next_seq(spark, clean_path) if seq is None else seq
     entries = spark.createDataFrame(objects, "file_path string, etag string")
     no_flags = [F.lit(None).cast("boolean").alias(c) for c in FLAG_COLUMNS]
     object_rows = entries.select(F.lit("object").alias("kind"), "file_path",
@@ -239,8 +244,9 @@ def ingest_increment(spark: SparkSession, listing: DataFrame, landing_root: str,
     A run with nothing new writes nothing. Object paths of a batch go to the
     driver as a file list (as for any file read); their contents never do.
     """
+    seq = next_seq(spark, clean_path)
     planned = plan_increment(spark, listing, clean_path, until, redeliveries).orderBy("first_arrival").collect()
     if not planned:
         return 0
-    commit_increment(spark, write_increment(spark, planned, landing_root, clean_path), clean_path)
+    commit_increment(spark, write_increment(spark, planned, landing_root, clean_path), clean_path, seq)
     return len(planned)

@@ -97,3 +97,11 @@ def test_time_differences_ignore_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert row.h == pytest.approx(2.0 + 0.25 / 3600)
     assert row.e == int((dt.datetime(2024, 3, 10, 1, 30) - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
+
+
+def test_anonymous_reads_only_for_s3a():
+    from clicktrends.sources.records import ANONYMOUS_S3_OPTIONS, reader_options_for
+    assert reader_options_for("s3a://bucket/click_log/2024/05/") == ANONYMOUS_S3_OPTIONS
+    assert reader_options_for(["s3a://bucket/a.json"]) == ANONYMOUS_S3_OPTIONS
+    assert reader_options_for("/data/landing") == {}
+    assert reader_options_for("hdfs:///landing") == {}
