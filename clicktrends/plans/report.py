@@ -21,8 +21,6 @@ from clicktrends.operators.joins import join_small, keep_listed
 from clicktrends.operators.ranking import dense_rank_all, group_totals, keep_keys, top_k_dense
 from clicktrends.operators.sketches import approx_distinct_by, approx_quantiles_by, heavy_hitters
 
-REPORT_ORDER = ["publisher_id", "click_date"]
-
 
 def publisher_daily_totals(clean: DataFrame) -> DataFrame:
     """Clicks per publisher and day (the NULL day its own group)."""

@@ -31,7 +31,6 @@ CORRUPT = "_corrupt_record"
 
 # Places a field can live in, in clash order: the top level first, then the structs.
 PLACES = ("top", "ip_geo", "query")
-STRUCTS = ("ip_geo", "query")
 
 _V = T.VariantType()
 

@@ -9,8 +9,14 @@ import duckdb
 from pyspark.sql import functions as F
 
 from clicktrends.plans.ingest import ingest_click_logs
-from clicktrends.plans.landing import clean_rows_from_lines, normalize_publisher_ids
+from clicktrends.plans.landing import (
+    clean_rows_from_lines,
+    malformed_lines_per_file,
+    normalize_publisher_ids,
+    quarantine_lines,
+)
 from clicktrends.sources.clean_table import read_clean
+from clicktrends.sources.records import read_click_files
 from tests.test_jobs import rows
 
 
@@ -42,3 +48,14 @@ def test_file_ingest_equals_lines_table(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="out-"), "clean")
     ingest_click_logs(spark, root, out)
     assert rows(read_clean(spark, out)) == rows(clean_rows_from_lines(lines))
+    scanned = read_click_files(spark, root).select("file_path").distinct()
+    assert rows(scanned) == rows(lines.select("file_path").distinct())
+
+
+def test_quarantine_agrees_with_malformed_counts(spark):
+    _, lines = _smallest(spark)
+    quarantined = quarantine_lines(lines)
+    per_file = malformed_lines_per_file(lines)
+    assert quarantined.count() == (per_file.agg(F.sum("malformed")).first()[0] or 0)
+    assert rows(quarantined.select("file_path").distinct()) == rows(
+        per_file.where(F.col("malformed") > 0).select("file_path"))
