@@ -9,7 +9,8 @@ expressions, so the same code runs on a laptop or a cluster.
 Layout: ``functions`` (Column -> Column), ``sources`` (readers and writers),
 ``operators`` (reusable DataFrame operators), ``plans`` (the reports and
 jobs), ``streaming`` (the same jobs over a file stream), ``runners``
-(reports over a folder of tables).
+(reports over a folder of tables). ``python -m clicktrends`` runs the batch
+job from a shell.
 """
 
 __version__ = "0.1.0"
