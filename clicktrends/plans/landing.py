@@ -352,19 +352,22 @@ def inferred_field_catalog(lines: DataFrame) -> DataFrame:
 def flatten_click_structs(lines: DataFrame) -> DataFrame:
     """One flat row per click line, clashing names resolved per folder.
 
-    The folder's choice of place comes from a first pass (one row per folder),
-    joined back after its size is checked.
+    Which place each folder uses comes from a first pass, counted per file and
+    then per folder (so the folder of a line is worked out once per file);
+    every line then looks up its file's choice in a table of one row per file,
+    broadcast after its size is checked.
     """
-    recs = clicks(lines)
+    recs = clicks(lines, lineage=False)
     fixed = []
     for name, place in FLAT_COLUMNS:
         if place is not None:
             c = F.col(name) if place == "top" else F.col(place).getField(name)
             fixed.append(c.alias(name))
-    narrow = recs.select("file_path", "line_no", "source_dir", *fixed,
-                         *place_values(MOVABLE_FIELDS, variant_text))
-    resolved = resolve_places(narrow, place_flags(narrow, "source_dir", MOVABLE_FIELDS),
-                              "source_dir", MOVABLE_FIELDS)
+    narrow = recs.select("file_path", "line_no", *fixed, *place_values(MOVABLE_FIELDS, variant_text))
+    per_file = with_lineage(place_flags(narrow, "file_path", MOVABLE_FIELDS))
+    per_folder = place_flags(per_file, "source_dir", MOVABLE_FIELDS)
+    file_choice = per_file.select("file_path", "source_dir").join(per_folder, "source_dir").drop("source_dir")
+    resolved = resolve_places(narrow, file_choice, "file_path", MOVABLE_FIELDS)
     return resolved.select("file_path", "line_no", *[name for name, _ in FLAT_COLUMNS])
 
 
