@@ -280,3 +280,18 @@ def test_catalog_upsert_is_idempotent_and_takes_later_deliveries(spark):
     assert got["click_log/2024/05/21/00/b.json"].deliveries == 1
     assert {k: v for k, v in _files_of(path).items() if "day_folder=21" in k} == \
         {k: v for k, v in day21.items() if "day_folder=21" in k}
+
+
+def test_folder_validation_places_and_kinds(spark):
+    # Made-up records: one folder per case.
+    tree = {
+        "01/00/a.json": ['{"publisher_id": 417, "ip_geo": null, "query": {}}', '{"publisher_id": 12}'],
+        "01/01/b.json": ['{"query": {"publisher_id": "va-1"}, "ip_geo": {}}', '{"query": {"publisher_id": 7}}'],
+        "01/02/c.json": ['{"ip_geo": {"publisher_id": null}}', '<html>'],
+        "01/03/d.json": ['{"click_id": 1}', '   '],
+    }
+    got = {r.source_dir: tuple(r)[1:] for r in landing_files.validate_folders(spark, write_tree(tree)).collect()}
+    assert got["01/00"] == (2, 0, True, True, "top", "number")
+    assert got["01/01"] == (2, 0, True, True, "query", "mixed")
+    assert got["01/02"] == (2, 1, True, False, "ip_geo", None)
+    assert got["01/03"] == (1, 0, False, False, None, None)
