@@ -12,6 +12,9 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 # Words remembered by a worker (about 200 bytes each) before it starts afresh.
 MAX_WORDS = 500_000
 MAX_WORD_BYTES = 64
+STOPS = (b".", b",")
+# A sign that hardly any text holds, and that is one token of its own.
+MARK = "\x01"
 
 
 def vocabulary_path(name: str = WORD_VOCABULARY) -> str:
@@ -31,6 +34,8 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[bytes, bytes] = {}
+        self._stops = {s: self._ids([s.decode()])[0] for s in STOPS}
+        self._mark = self._tokenizer.encode(MARK, add_special_tokens=False).ids
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers; nothing for NULL or empty."""
@@ -38,20 +43,41 @@ class WordEncoder:
         if any(s in text for s in self._special):
             return self._ids([text])[0]
         words = text.encode().lower().split()
-        known = self._known
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            if len(known) > MAX_WORDS:
-                known.clear()
-            new = [w for w in set(words) if w not in known]
-        found = dict(zip(new, self._ids([w.decode() for w in new]), strict=True))
-        known.update((w, ids) for w, ids in found.items() if len(w) <= MAX_WORD_BYTES)
-        return b"".join([found[w] if w in found else known[w] for w in words])
+        new = set(words).difference(self._known)
+        added = set()
+        if new:
+            if len(self._known) > MAX_WORDS:
+                self._known.clear()
+                new = set(words)
+            added = self._learn(new)
+        ids = b"".join(map(self._known.__getitem__, words))
+        for word in added:
+            if len(word) > MAX_WORD_BYTES:
+                del self._known[word]
+        return ids
 
     def counts(self, texts: list[str]) -> list[int]:
         return [len(self.encode(t)) // 4 for t in texts]
 
+    def _learn(self, words: set[bytes]) -> set[bytes]:
+        """Add the ids of words and return all words added; a full stop or comma after a letter is a token of its own."""
+        ended = {w for w in words if w[-1:] in STOPS and w[:-1].decode()[-1:].isalpha()}
+        whole = [w for w in {*words - ended, *(w[:-1] for w in ended)} if w not in self._known]
+        found = dict(zip(whole, self._word_ids(whole), strict=True)) if whole else {}
+        self._known.update(found)
+        for word in ended:
+            self._known[word] = self._known[word[:-1]] + self._stops[word[-1:]]
+        return words | found.keys()
+
+    def _word_ids(self, words: list[bytes]) -> list[bytes]:
+        """Each word's ids, from one text with a mark between words: much quicker than word by word."""
+        text = f" {MARK} ".join(w.decode() for w in words)
+        if len(self._mark) != 1 or text.count(MARK) != len(words) - 1:
+            return self._ids([w.decode() for w in words])
+        ids = self._ids([text])[0]
+        cuts = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == self._mark[0])).tolist()
+        return [ids[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(ids)], strict=True)]
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes()
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
