@@ -64,28 +64,31 @@ def publisher_series_gaps(clean: DataFrame, k: int = 5) -> DataFrame:
 
 
 def publisher_click_forecast(clean: DataFrame, k: int = 5, horizon: int = 7,
-                             fit_days: int = 14, sigma: float = 1.0) -> DataFrame:
+                             fade_days: float = 14.0, sigma: float = 1.0) -> DataFrame:
     """Forecast daily clicks of the top-k publishers for the next ``horizon`` days.
 
-    Extends the smoothed trend: a least-squares line is fitted to the last
-    ``fit_days`` smoothed points of each series (x = calendar days from the
-    series' last day) and carried forward one calendar day at a time from the
-    last observed day, never below zero. A one-point series forecasts its own
+    Extends the smoothed trend: a least-squares line is fitted to all smoothed
+    points of each series (x = calendar days from the series' last day), whose
+    weights fall by a factor e every ``fade_days`` days back, and carried
+    forward one calendar day at a time from the last observed day, never below
+    zero. ``fit_days`` counts the points. A one-point series forecasts its own
     value. All of it is aggregate and window expressions over the daily totals.
     """
     report = top_publishers_report(clean, k).where(F.col("click_date").isNotNull())
     series = report.select("publisher_id", "click_date", F.col("total_clicks").alias("clicks"))
     smooth = gaussian_smooth(series, "publisher_id", "click_date", "clicks", sigma=sigma)
-    recent = Window.partitionBy("publisher_id").orderBy(F.col("click_date").desc())
-    last = (smooth.withColumn("_back", F.row_number().over(recent))
-            .where(F.col("_back") <= fit_days)
-            .withColumn("_last", F.max("click_date").over(Window.partitionBy("publisher_id")))
-            .withColumn("_x", F.datediff("click_date", "_last").cast("double")))
-    fit = last.groupBy("publisher_id").agg(
-        F.max("_last").alias("last_day"),
-        F.count(F.lit(1)).cast("int").alias("fit_days"),
-        F.coalesce(F.regr_slope("smoothed", "_x"), F.lit(0.0)).alias("slope"),
-        F.coalesce(F.regr_intercept("smoothed", "_x"), F.avg("smoothed")).alias("intercept"))
+    points = (smooth.withColumn("_last", F.max("click_date").over(Window.partitionBy("publisher_id")))
+              .withColumn("_x", F.datediff("click_date", "_last").cast("double"))
+              .withColumn("_w", F.exp(F.col("_x") / fade_days)))
+    w, x, y = F.col("_w"), F.col("_x"), F.col("smoothed")
+    sums = points.groupBy("publisher_id").agg(
+        F.max("_last").alias("last_day"), F.count(F.lit(1)).cast("int").alias("fit_days"),
+        F.sum(w).alias("w"), F.sum(w * x).alias("wx"), F.sum(w * y).alias("wy"),
+        F.sum(w * x * x).alias("wxx"), F.sum(w * x * y).alias("wxy"))
+    slope = F.when(F.col("fit_days") > 1, F.try_divide(
+        F.col("w") * F.col("wxy") - F.col("wx") * F.col("wy"), F.col("w") * F.col("wxx") - F.col("wx") ** 2))
+    fit = (sums.withColumn("slope", F.coalesce(slope, F.lit(0.0)))
+           .withColumn("intercept", (F.col("wy") - F.col("slope") * F.col("wx")) / F.col("w")))
     steps = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
     value = F.col("intercept") + F.col("slope") * F.col("horizon").cast("double")
     return steps.select(

@@ -133,9 +133,9 @@ def test_forecast_extends_the_smoothed_trend(spark, request, tables):
         n = len(xs)
         smooth = [sum(w[j + 4] * xs[min((i + j) % (2 * n), 2 * n - 1 - (i + j) % (2 * n))] for j in range(-4, 5))
                   for i in range(n)]
-        x = np.array([(d - days[-1]).days for d in days[-14:]], dtype=float)
-        y = np.array(smooth[-14:])
-        slope, icpt = (np.polyfit(x, y, 1) if len(x) > 1 else (0.0, y.mean()))
+        x = np.array([(d - days[-1]).days for d in days], dtype=float)
+        y = np.array(smooth)
+        slope, icpt = (np.polyfit(x, y, 1, w=np.exp(x / 28)) if len(x) > 1 else (0.0, y.mean()))
         for h in range(1, 8):
             day, value = got[pid][h]
             assert (day - days[-1]).days == h
