@@ -30,6 +30,11 @@ def file_name_of(path: Column | str) -> Column:
     return F.substring_index(_col(path), "/", -1)
 
 
+def folder_of(path: Column | str) -> Column:
+    """The whole path above the file: the folder's identity, also across months."""
+    return F.regexp_replace(_col(path), r"/?[^/]*$", "")
+
+
 def source_dir_of(path: Column | str) -> Column:
     """The two folders above the file, e.g. '20/10' for '.../20/10/x.json'.
 

@@ -15,4 +15,4 @@ def floor_div(value: Column | str, unit: int) -> Column:
         raise ValueError("unit must be positive")
     v = F.col(value) if isinstance(value, str) else value
     u = F.lit(unit).cast("bigint")
-    return ((v - F.pmod(v, u)) / u).cast("bigint") if unit != 1 else v.cast("bigint")
+    return F.call_function("div", v - F.pmod(v, u), u) if unit != 1 else v.cast("bigint")

@@ -30,20 +30,6 @@ def group_totals(df: DataFrame, keys: str | list[str], measure: str = "total_cli
     return df.groupBy(*keys).agg(F.sum(measure).cast("bigint").alias(name))
 
 
-def with_group_total(df: DataFrame, key: str, measure: str = "total_clicks",
-                     name: str = "group_total") -> DataFrame:
-    """Attach each key's grand total to all of its rows (not a running sum).
-
-    Implemented as an aggregate joined back on the key rather than a window, so
-    a key holding a large share of the rows is summed with map-side partial
-    aggregation instead of being gathered into one task. Rows with a NULL key
-    get the total of the NULL group.
-    """
-    totals = df.groupBy(F.col(key).alias("_key")).agg(F.sum(measure).cast("bigint").alias(name))
-    joined = df.join(totals, F.col(key).eqNullSafe(F.col("_key")), "left")
-    return joined.select(*df.columns, name)
-
-
 def top_k_dense(df: DataFrame, value: str, k: int = 5, rank_name: str = "rank",
                 partition_by: list[str] | None = None) -> DataFrame:
     """Rows whose value is among the k highest distinct values (per partition key).

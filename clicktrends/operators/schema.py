@@ -1,112 +1,18 @@
-"""Flattening click records and resolving clashing field names.
-
-Records nest their fields in two structs, ``ip_geo`` and ``query``, and some
-names appear in more than one place. The project's rule: a flat column takes
-the field from the **first place that has it**, in the order top level,
-``ip_geo``, ``query``. The winner is a place, not a value: a null in the
-winning place is not replaced by another place's value.
-
-Two forms are provided:
-
-* Schema-level (``flatten``, ``suffix_columns``, ``drop_repeated_columns``,
-  ``resolve_column``): one batch, one schema, the choice is made from the
-  column names. Use it for a folder read on its own; ``union_batches`` then
-  combines batches of different shapes by name.
-* Data-level (``place_flags`` + ``resolve_places``): one scan of many
-  folders with a declared schema; which place a folder uses is decided from
-  the records of that folder, because in a single scan every folder shares the
-  merged schema. Presence is a key existing in some record (even with a JSON
-  null), which the VARIANT-typed fields of the record schema preserve.
+"""Choosing, folder by folder, which place of a record a field is taken from.
+
+A field can sit at the top level of a record, in ``ip_geo`` or in ``query``.
+All records of a folder take it from the first place where any of them has it.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clicktrends.operators.joins import join_small
 from clicktrends.sources.records import place_column, present
 
 
-def flatten(df: DataFrame, structs: tuple[str, ...] = ("ip_geo", "query"),
-            on_clash: str = "first") -> DataFrame:
-    """Lift the fields of the named structs to the top level and drop the structs.
-
-    ``on_clash='first'`` keeps, for each name, the first place in schema order
-    (top level, then the structs in the given order). ``'coalesce'`` takes the
-    first non-null value across the places instead. A struct child named like
-    a struct stays a column. Structs missing from the schema are skipped.
-    """
-    if on_clash not in ("first", "coalesce"):
-        raise ValueError("on_clash must be 'first' or 'coalesce'")
-    present_structs = [s for s in structs if s in df.columns
-                       and isinstance(df.schema[s].dataType, T.StructType)]
-    candidates: dict[str, list[Column]] = {}
-    for name in df.columns:
-        if name not in present_structs:
-            candidates.setdefault(name, []).append(F.col(name))
-    for s in present_structs:
-        for field in df.schema[s].dataType.fields:
-            candidates.setdefault(field.name, []).append(F.col(s).getField(field.name))
-    out = []
-    for name, cols in candidates.items():
-        value = cols[0] if on_clash == "first" or len(cols) == 1 else F.coalesce(*cols)
-        out.append(value.alias(name))
-    return df.select(*out)
-
-
-def suffix_columns(df: DataFrame, exempt: tuple[str, ...] = ("file_creation_date",)) -> DataFrame:
-    """Make names unique by appending '_<position>' (from 0); exempt names stay."""
-    names = [n if n.strip() in exempt else f"{n}_{i}" for i, n in enumerate(df.columns)]
-    return df.toDF(*names)
-
-
-def _base(name: str) -> str:
-    return name.rsplit("_", 1)[0]
-
-
-def drop_repeated_columns(df: DataFrame) -> DataFrame:
-    """After :func:`suffix_columns`, keep only the first column of each base name.
-
-    Names compare case-sensitively. Columns are picked by position, so names
-    that differ only in case survive.
-    """
-    seen: set[str] = set()
-    keep: list[int] = []
-    for i, name in enumerate(df.columns):
-        if _base(name) not in seen:
-            seen.add(_base(name))
-            keep.append(i)
-    renamed = df.toDF(*[f"_c{i}" for i in range(len(df.columns))])
-    return renamed.select(*[F.col(f"_c{i}").alias(df.columns[i]) for i in keep])
-
-
-def resolve_column(df: DataFrame, base_name: str = "publisher_id") -> DataFrame:
-    """Rename the first column whose name, less its last '_suffix', is ``base_name``.
-
-    Raises when there is none, so a job fails before writing anything.
-    """
-    for name in df.columns:
-        if _base(name) == base_name:
-            return df.withColumnRenamed(name, base_name)
-    raise ValueError(f"no column for {base_name!r} among {df.columns}")
-
-
-def fill_strings(df: DataFrame, value: str = "null", subset: list[str] | None = None) -> DataFrame:
-    """Replace NULL in string columns (all, or ``subset``) with a text sentinel."""
-    return df.fillna(value, subset=subset) if subset else df.fillna(value)
-
-
-def union_batches(batches: list[DataFrame]) -> DataFrame:
-    """UNION ALL by column name; a column a batch lacks is NULL there."""
-    if not batches:
-        raise ValueError("no batches to combine")
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)
-
-
 def _flag(place: str, name: str) -> str:
     return f"_has__{place}__{name}"
 

@@ -18,6 +18,7 @@ same objects again under a new batch id.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -75,15 +76,20 @@ def backfill_folders(spark: SparkSession, month_root: str, first_day: str, last_
     """Re-run the clean-up job for day folders ``first_day``..``last_day`` (inclusive) only.
 
     Reads just those folders (every hour folder below them, whatever the file
-    names say), and replaces exactly their rows in the clean table.
+    names say), and replaces exactly their rows in the clean table. Folders of
+    another month may bear the same names: where the root ends in year and
+    month, only that month's days and the files read now are replaced.
     """
     days = [f"{d:02d}" for d in range(int(first_day), int(last_day) + 1)]
     root = month_root.rstrip("/")
     pattern = f"{root}/{{{','.join(days)}}}/*/*"
-    new_rows = clean_rows_from_files(spark, pattern, validate=False, relative_root=root)
+    new_rows = materialize(clean_rows_from_files(spark, pattern, validate=False, relative_root=root))
+    month = re.search(r"(\d{4})/(\d{2})$", root)
+    in_month = F.date_format("click_date", "yyyy/MM") == month[0] if month else F.lit(True)
     folder_day = F.split(F.col("source_dir"), "/").getItem(0)
-    old = read_clean(spark, clean_path).where(folder_day.isin(days))
-    _replace_rows(spark, new_rows, clean_path, old.select("source_dir").distinct(), ["source_dir"],
+    old = read_clean(spark, clean_path).where(folder_day.isin(days) & in_month)
+    files = ["source_dir", "file_name"]
+    _replace_rows(spark, new_rows, clean_path, old.select(files).union(new_rows.select(files)), files,
                   extra_days=old.select("click_date"))
 
 

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrends.functions.files import day_of, file_time
@@ -43,6 +43,17 @@ class MissingFieldError(ValueError):
     """The input lacks a field the clean-up job needs; nothing was written."""
 
 
+def _has_field(records: DataFrame, name: str) -> Column:
+    """True where the record has the field, if only with a null value (seen in its text, if there is one)."""
+    found = F.col(name).isNotNull()
+    return found | F.col("line").rlike(rf'"{name}"\s*:') if "line" in records.columns else found
+
+
+def _folder_key(counts: DataFrame) -> str:
+    """The column that tells folders apart: the whole path, where known."""
+    return "folder" if "folder" in counts.columns else "source_dir"
+
+
 def id_place_counts(records: DataFrame, keys: list[str], cut: bool = True,
                     sums: tuple[str, ...] = ()) -> DataFrame:
     """Clicks per ``keys`` and id text at each place (with presence flags).
@@ -52,8 +63,7 @@ def id_place_counts(records: DataFrame, keys: list[str], cut: bool = True,
     numeric record fields summed alongside the click count.
     """
     to_value = (lambda c: cut_long_id(variant_text(c))) if cut else variant_text
-    structs = [F.col("ip_geo").isNotNull().alias("_struct_ip_geo"),
-               F.col("query").isNotNull().alias("_struct_query")]
+    structs = [_has_field(records, name).alias(f"_struct_{name}") for name in ("ip_geo", "query")]
     narrow = records.select(*keys, *place_values(ID_FIELDS, to_value), *structs, *sums)
     groups = [c for c in narrow.columns if c not in sums]
     return narrow.groupBy(*groups).agg(F.count(F.lit(1)).alias("clicks"),
@@ -88,8 +98,8 @@ def resolved_id_counts(records: DataFrame, keys: list[str], cut: bool = True,
     counts = counts.drop("_struct_ip_geo", "_struct_query")
     if lineage is not None:
         counts = lineage(counts)
-    flags = place_flags(counts, "source_dir", ID_FIELDS)
-    return resolve_places(counts, flags, "source_dir", ID_FIELDS)
+    key = _folder_key(counts)
+    return resolve_places(counts, place_flags(counts, key, ID_FIELDS), key, ID_FIELDS)
 
 
 def rows_from_counts(counts: DataFrame, flags: DataFrame | None = None) -> DataFrame:
@@ -101,11 +111,12 @@ def rows_from_counts(counts: DataFrame, flags: DataFrame | None = None) -> DataF
     """
     counts = counts.drop("_struct_ip_geo", "_struct_query")
     given = flags is not None
+    key = "source_dir" if given else _folder_key(counts)
     if not given:
-        flags = place_flags(counts, "source_dir", ID_FIELDS)
-    resolved = resolve_places(counts, flags, "source_dir", ID_FIELDS, flags_materialized=given)
+        flags = place_flags(counts, key, ID_FIELDS)
+    resolved = resolve_places(counts, flags, key, ID_FIELDS, flags_materialized=given)
     rows = (resolved.withColumn("publisher_id", clean_publisher_id("publisher_id"))
-            .groupBy("source_dir", "file_name", "publisher_id")
+            .groupBy(*dict.fromkeys([_folder_key(resolved), "source_dir", "file_name", "publisher_id"]))
             .agg(F.sum("clicks").cast("bigint").alias("total_clicks")))
     return (rows.withColumn("file_ts", file_time("file_name"))
             .withColumn("click_date", day_of("file_ts"))

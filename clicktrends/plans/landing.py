@@ -24,7 +24,7 @@ from clicktrends.functions.files import (
     source_dir_of,
 )
 from clicktrends.functions.ids import clean_publisher_id, id_outcome
-from clicktrends.operators.joins import join_small, materialize
+from clicktrends.operators.joins import materialize
 from clicktrends.operators.schema import place_flags, place_values, resolve_places
 from clicktrends.operators.sketches import hash_sample
 from clicktrends.plans.ingest import clean_rows, resolved_id_counts
@@ -105,7 +105,8 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
 
 def clean_rows_from_lines(lines: DataFrame) -> DataFrame:
     """The clean table's rows computed from the lines table, without staging files."""
-    return clean_rows(clicks(lines, ID_SCHEMA, lineage=False), file_key="file_path", lineage=with_lineage)
+    return clean_rows(clicks(lines, ID_SCHEMA, lineage=False), validate=False, file_key="file_path",
+                      lineage=with_lineage)
 
 
 def _raw_ids(lines: DataFrame) -> DataFrame:
@@ -146,7 +147,7 @@ def country_daily_clicks(lines: DataFrame) -> DataFrame:
     fields = {"country": PLACES}
     narrow = clicks(lines, COUNTRY_SCHEMA, lineage=False).select("file_path", *place_values(fields, variant_text))
     counts = with_lineage(materialize(narrow.groupBy(*narrow.columns).agg(F.count(F.lit(1)).alias("clicks"))))
-    resolved = resolve_places(counts, place_flags(counts, "source_dir", fields), "source_dir", fields)
+    resolved = resolve_places(counts, place_flags(counts, "folder", fields), "folder", fields)
     return (resolved.select(day_of(file_time("file_name")).alias("click_date"), "country", "clicks")
             .groupBy("click_date", "country").agg(F.sum("clicks").cast("bigint").alias("clicks")))
 
@@ -250,23 +251,18 @@ def late_records_per_day(lines: DataFrame, late_after_hours: float = 1.0) -> Dat
 def repeated_click_records(lines: DataFrame) -> DataFrame:
     """Click ids found on two or more lines: copies, objects, and whether all copies are identical.
 
-    Two passes keep the shuffle small: the first moves only (click id, count)
-    with map-side partial counts and keeps the ids seen twice or more; the
-    second looks at just the lines of those ids (a checked broadcast of the
-    ids), counts their objects and compares their texts exactly. A click id
-    sent very many times is counted map-side and never gathers its lines in
-    one place.
+    Counted per click id and object first, then per click id; only digests of
+    the texts are shuffled, and no id's lines are gathered in one place.
     """
-    valid = lines.where(is_json_object("line"))
-    ids = valid.select("file_path", "line",
-                       F.from_json("line", "click_id BIGINT").getField("click_id").alias("click_id"))
-    ids = ids.where(F.col("click_id").isNotNull())
-    repeated = ids.groupBy("click_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("click_id")
-    copies = join_small(ids, repeated, "click_id", "left_semi")
-    return copies.groupBy("click_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("copies"),
-        F.countDistinct("file_path").cast("bigint").alias("objects"),
-        (F.min("line") == F.max("line")).alias("identical"))
+    ids = (lines.where(is_json_object("line"))
+           .select("file_path", F.sha2("line", 256).alias("digest"),
+                   F.from_json("line", "click_id BIGINT").getField("click_id").alias("click_id"))
+           .where(F.col("click_id").isNotNull()))
+    per_object = ids.groupBy("click_id", "file_path").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("digest").alias("least"), F.max("digest").alias("most"))
+    return per_object.groupBy("click_id").agg(
+        F.sum("copies").cast("bigint").alias("copies"), F.count(F.lit(1)).cast("bigint").alias("objects"),
+        (F.min("least") == F.max("most")).alias("identical")).where(F.col("copies") >= 2)
 
 
 def kind_of_schema(schema: Column) -> Column:
@@ -329,7 +325,9 @@ def inferred_field_catalog(lines: DataFrame) -> DataFrame:
     (path, kind) with partial aggregation; only if some object sits deeper does
     a further pass continue from those objects.
     """
-    frontier = (lines.select(F.lit("").alias("prefix"), json_object("line").alias("o0"))
+    # A variant drops the zero of 52.0; one more digit keeps such numbers apart from integers.
+    told_apart = F.regexp_replace("line", r"(\d\.\d+)(?=\s*[,}\]])", "$15")
+    frontier = (lines.select(F.lit("").alias("prefix"), json_object(told_apart).alias("o0"))
                 .where(F.col("o0").isNotNull()))
     parts = []
     while True:
@@ -365,8 +363,8 @@ def flatten_click_structs(lines: DataFrame) -> DataFrame:
             fixed.append(c.alias(name))
     narrow = recs.select("file_path", "line_no", *fixed, *place_values(MOVABLE_FIELDS, variant_text))
     per_file = with_lineage(place_flags(narrow, "file_path", MOVABLE_FIELDS))
-    per_folder = place_flags(per_file, "source_dir", MOVABLE_FIELDS)
-    file_choice = per_file.select("file_path", "source_dir").join(per_folder, "source_dir").drop("source_dir")
+    per_folder = place_flags(per_file, "folder", MOVABLE_FIELDS)
+    file_choice = per_file.select("file_path", "folder").join(per_folder, "folder").drop("folder")
     resolved = resolve_places(narrow, file_choice, "file_path", MOVABLE_FIELDS)
     return resolved.select("file_path", "line_no", *[name for name, _ in FLAT_COLUMNS])
 

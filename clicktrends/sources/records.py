@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicktrends.functions.files import decoded_path, file_name_of, relative_to, source_dir_of
-from clicktrends.operators.joins import join_small
+from clicktrends.functions.files import decoded_path, file_name_of, folder_of, relative_to, source_dir_of
+from clicktrends.operators.joins import join_small, materialize
 
 CORRUPT = "_corrupt_record"
 
@@ -127,8 +127,9 @@ def is_blank(line: Column | str) -> Column:
 
 
 def with_lineage(df: DataFrame, path_col: str = "file_path") -> DataFrame:
-    """Add ``source_dir`` (the two folders above the file) and ``file_name``."""
-    return (df.withColumn("source_dir", source_dir_of(path_col))
+    """Add ``folder`` (the whole path above the file), ``source_dir`` (its last two parts) and ``file_name``."""
+    return (df.withColumn("folder", folder_of(path_col))
+              .withColumn("source_dir", source_dir_of(path_col))
               .withColumn("file_name", file_name_of(path_col)))
 
 
@@ -142,9 +143,15 @@ def scan_click_files(spark: SparkSession, root: str | list[str], schema: T.Struc
     reports it: jobs that aggregate group by it and derive the file's folder
     and name once per group with :func:`add_file_lineage`.
     """
-    reader = (spark.read.schema(schema).options(**JSON_OPTIONS).options(**reader_options_for(root))
-              .option("recursiveFileLookup", "true").options(**(options or {})))
-    return reader.json(root).withColumn("file_uri", F.col("_metadata.file_path"))
+    text = (spark.read.options(**reader_options_for(root)).option("recursiveFileLookup", "true")
+            .options(**(options or {})).text(root))
+    return text_records(text, schema)
+
+
+def text_records(text: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
+    """Records of a text file source, batch or stream, with ``line`` and the raw ``file_uri``; blank lines are left out."""
+    lines = text.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_uri"))
+    return parse_lines(lines.where(~is_blank("line")), schema=schema, lineage=False).drop("is_blank")
 
 
 def add_file_lineage(df: DataFrame, root: str | list[str] | None, uri_col: str = "file_uri",
@@ -172,9 +179,10 @@ def parse_lines(lines: DataFrame, line_col: str = "line",
     ``lineage``) the folder and name of ``file_path``. Aggregating jobs pass
     ``lineage=False`` and derive them per file after counting.
     """
-    rec = F.from_json(F.col(line_col), schema, JSON_OPTIONS)
+    rec = strict_record(line_col, T.StructType([f for f in schema.fields if f.name != CORRUPT]))
     parsed = lines.select("*", is_blank(line_col).alias("is_blank"), rec.alias("_rec"))
-    fields = [F.col("_rec").getField(f.name).alias(f.name) for f in schema.fields]
+    malformed = F.when(F.col("_rec").isNull() & ~F.col("is_blank"), F.col(line_col))
+    fields = [(malformed if f.name == CORRUPT else F.col("_rec").getField(f.name)).alias(f.name) for f in schema.fields]
     keep = [F.col(c) for c in parsed.columns if c != "_rec"]
     out = parsed.select(*keep, *fields)
     return with_lineage(out) if lineage else out
@@ -200,30 +208,26 @@ def place_column(place: str, name: str) -> Column:
     return F.col(name) if place == "top" else F.col(place).getField(name)
 
 
-def _ends_object(c: Column) -> Column:
-    """The text ends with a closing brace, then only white space."""
-    return F.endswith(F.rtrim(c, F.lit(JSON_SPACE)), F.lit("}"))
-
-
-def json_object(line: Column | str) -> Column:
-    """The line parsed as a JSON object (VARIANT), NULL if it is not one.
+def strict_record(line: Column | str, schema: T.StructType) -> Column:
+    """The line's record, NULL unless the line is exactly one JSON object.
 
-    NULL for blank lines, malformed JSON, valid JSON that is not an object
-    (``null``, arrays, numbers), and text after the closing brace.
+    Read as the only element of an array, a line with a second object or other
+    text after the first does not pass, as it would on its own.
     """
     c = F.col(line) if isinstance(line, str) else line
-    return F.when(_ends_object(c) & F.startswith(F.ltrim(c, F.lit(JSON_SPACE)), F.lit("{")),
-                  F.try_parse_json(c))
+    records = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
+    return F.when(F.size(records) == 1, F.get(records, F.lit(0)))
 
 
 def is_json_object(line: Column | str) -> Column:
-    """True when the line is exactly one JSON object.
+    """True when the line is exactly one JSON object; repeated keys are accepted."""
+    return strict_record(line, T.StructType([T.StructField("ts", T.StringType())])).isNotNull()
 
-    A streaming parse of the top-level keys (nothing is built), so it is the
-    cheap test; repeated keys are accepted, as the JSON reader accepts them.
-    """
+
+def json_object(line: Column | str) -> Column:
+    """The line parsed as a JSON object (VARIANT), NULL if it is not exactly one."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.coalesce(_ends_object(c) & F.json_object_keys(c).isNotNull(), F.lit(False))
+    return F.when(is_json_object(c), F.try_parse_json(c))
 
 
 # Reader options for a public S3 prefix read without credentials (needs the
@@ -265,9 +269,10 @@ def number_lines(lines: DataFrame) -> DataFrame:
     split sizes are one row per split, so the offsets table is small and is
     broadcast once its size is checked; the lines themselves are then not
     shuffled. The input must be a plain scan (positions come from row order
-    within tasks, and both passes plan the same splits).
+    within tasks). It is stored once and both passes read that copy, so the
+    splits stay the same whatever happens to the cluster between them.
     """
-    tagged = lines.withColumn("_row", F.monotonically_increasing_id())
+    tagged = materialize(lines.withColumn("_row", F.monotonically_increasing_id()))
     splits = tagged.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_n"),
                                                        F.min("_row").alias("_first"))
     earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

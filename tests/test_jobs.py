@@ -13,6 +13,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from clicktrends.plans import landing
 from clicktrends.plans import incremental, jobs, landing_files
 from clicktrends.plans.ingest import MissingFieldError, ingest_click_logs
 from clicktrends.plans.report import top_publishers_report
@@ -295,3 +296,30 @@ def test_folder_validation_places_and_kinds(spark):
     assert got["01/01"] == (2, 0, True, True, "query", "mixed")
     assert got["01/02"] == (2, 1, True, False, "ip_geo", None)
     assert got["01/03"] == (1, 0, False, False, None, None)
+
+
+def one_line(spark, *records):
+    return spark.createDataFrame(
+        [(f"click_log/{folder}/x-{i}-2024-05-20-10-00-00.json", i, line) for i, (folder, line) in enumerate(records)],
+        "file_path string, line_no int, line string")
+
+
+def test_folders_of_two_months_keep_their_own_id_place(spark):
+    lines = one_line(spark, ("2024/05/20/10", '{"publisher_id": "va-111", "ip_geo": null, "query": {"publisher_id": "va-222"}}'),
+                     ("2024/06/20/10", '{"ip_geo": null, "query": {"publisher_id": "va-333"}}'))
+    assert {r.publisher_id for r in landing.clean_rows_from_lines(lines).collect()} == {"va-111", "va-333"}
+
+
+def test_only_lines_of_exactly_one_object_are_records(spark):
+    # Deliberately corrupted records, made up for this test.
+    bad = ['{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', "{'a': 1}", '{"a": "x\ty"}', '{"a": 1} trailing', "null", "[]", "5", '{"a": 1']
+    good = ['{"a": 1}', ' {"a": {"b": [1, 2]}} ', '{}', '{"ts": {"odd": 1}}', '{"ts": 5, "ts": 6}']
+    lines = one_line(spark, *(("2024/05/01/00", line) for line in bad + good))
+    assert {r.line for r in landing.quarantine_lines(lines).collect()} == set(bad)
+    assert {r.publisher_id: r.total_clicks for r in landing.clean_rows_from_lines(lines.where("line_no = 0")).collect()} == {"null": 1}
+
+
+def test_catalog_tells_decimals_without_a_rest_from_integers(spark):
+    lines = one_line(spark, ("2024/05/01/00", '{"lat": 52.0, "n": 52, "list": [1.0], "text": "52.0"}'))
+    kinds = {r.field_path: r.kind for r in landing.inferred_field_catalog(lines).collect()}
+    assert kinds == {"lat": "decimal", "n": "integer", "list": "array", "text": "text"}

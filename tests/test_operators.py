@@ -9,15 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktrends.operators.joins import join_small
-from clicktrends.operators.ranking import dense_rank_all, top_k_dense, with_group_total
-from clicktrends.operators.schema import (
-    drop_repeated_columns,
-    fill_strings,
-    flatten,
-    resolve_column,
-    suffix_columns,
-    union_batches,
-)
+from clicktrends.operators.ranking import dense_rank_all, top_k_dense
 from clicktrends.operators.sketches import approx_quantiles_by, hash_sample, heavy_hitters
 from clicktrends.operators.smoothing import gaussian_smooth, gaussian_weights
 
@@ -123,44 +115,6 @@ def test_dense_rank_all_matches_brute_force(spark):
         assert got[p] == (None if t is None else distinct.index(t) + 1)
 
 
-def test_with_group_total_is_not_running(spark):
-    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 5), (None, 3), (None, 4)], "k string, v bigint")
-    out = with_group_total(df, "k", "v")
-    assert out.columns == ["k", "v", "group_total"]
-    got = sorted((tuple(r) for r in out.collect()), key=str)
-    assert got == sorted([("a", 1, 3), ("a", 2, 3), ("b", 5, 5), (None, 3, 7), (None, 4, 7)], key=str)
-
-
-def test_flatten_clash_order(spark):
-    df = spark.createDataFrame(
-        [(1, ("US", "x"), ("va-1", "xx")), (4, None, ("partner-9", "yy"))],
-        "click_id int, ip_geo struct<country:string,city:string>, query struct<publisher_id:string,country:string>")
-    first = {r.click_id: r.country for r in flatten(df).collect()}
-    merged = {r.click_id: r.country for r in flatten(df, on_clash="coalesce").collect()}
-    assert first == {1: "US", 4: None}
-    assert merged == {1: "US", 4: "yy"}
-    assert flatten(df).columns == ["click_id", "country", "city", "publisher_id"]
-
-
-def test_suffix_drop_and_resolve(spark):
-    df = spark.createDataFrame([(1, 2, 3, "t")], ["a", "b", "a", "file_creation_date"])
-    suffixed = suffix_columns(df)
-    assert suffixed.columns == ["a_0", "b_1", "a_2", "file_creation_date"]
-    assert drop_repeated_columns(suffixed).columns == ["a_0", "b_1", "file_creation_date"]
-    named = spark.createDataFrame([("x", "y")], ["publisher_id_3", "publisher_id_5"])
-    assert resolve_column(named).columns == ["publisher_id", "publisher_id_5"]
-    with pytest.raises(ValueError):
-        resolve_column(df)
-
-
-def test_fill_and_union_by_name(spark):
-    a = spark.createDataFrame([("x", None)], "p string, c string")
-    b = spark.createDataFrame([(1,)], "n int")
-    assert fill_strings(a).first() == ("x", "null")
-    u = union_batches([a, b])
-    assert sorted(u.columns) == ["c", "n", "p"] and u.count() == 2
-
-
 def test_quantiles_are_values_with_close_ranks(spark):
     rnd = random.Random(11)
     values = [rnd.randint(1, 5000) for _ in range(3000)]

@@ -20,10 +20,10 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_ingest_first_pass_is_one_json_scan_without_python(spark):
+def test_ingest_first_pass_is_one_text_scan_without_python(spark):
     root = write_tree(TREE)
     plan = plan_of(id_place_counts(scan_click_files(spark, root, schema=ID_SCHEMA), ["file_uri"]))
-    assert len(re.findall(r"FileScan json", plan)) == 1
+    assert len(re.findall(r"FileScan text", plan)) == 1
     assert not any(node in plan for node in PYTHON_NODES)
     assert "partial_count" in plan
 
