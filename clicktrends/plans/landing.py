@@ -18,6 +18,7 @@ from clicktrends.functions.files import (
     day_of,
     file_name_of,
     file_time,
+    folder_of,
     hour_of,
     hours_between,
     minute_label,
@@ -44,17 +45,13 @@ from clicktrends.sources.records import (
     with_lineage,
 )
 
-# Fields whose place can differ between folders, in clash order.
-MOVABLE_FIELDS = {"publisher_id": PLACES, "country": PLACES}
-
-# Flat click columns and where each lives in a record (the movable ones are resolved per folder).
-FLAT_COLUMNS = [
-    ("click_id", "top"), ("ts", "top"), ("session", "top"), ("cost_micros", "top"),
-    ("publisher_id", None), ("ip", "ip_geo"), ("country", None), ("region", "ip_geo"),
-    ("city", "ip_geo"), ("lat", "ip_geo"), ("lon", "ip_geo"), ("ad_id", "query"),
-    ("campaign_id", "query"), ("keyword", "query"), ("device", "query"),
-    ("user_agent", "query"), ("referrer", "query"),
-]
+# The flat click columns with their JSON types. A VARIANT reads text and numbers alike.
+FLAT_COLUMNS = {
+    "click_id": "BIGINT", "ts": "STRING", "session": "STRING", "cost_micros": "BIGINT",
+    "publisher_id": "VARIANT", "ip": "STRING", "country": "VARIANT", "region": "STRING",
+    "city": "STRING", "lat": "DOUBLE", "lon": "DOUBLE", "ad_id": "STRING", "campaign_id": "BIGINT",
+    "keyword": "STRING", "device": "STRING", "user_agent": "STRING", "referrer": "STRING",
+}
 
 
 def clicks(lines: DataFrame, schema: T.StructType = RECORD_SCHEMA, lineage: bool = True) -> DataFrame:
@@ -210,7 +207,7 @@ def country_mismatch_daily(lines: DataFrame) -> DataFrame:
 
 
 # Record time stamps: 'yyyy-MM-ddTHH:mm:ss.SSSZ', UTC.
-RECORD_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
+RECORD_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:[0-5]\d\.\d{3}Z\z"
 
 
 def record_time(ts: Column | str) -> Column:
@@ -347,26 +344,34 @@ def inferred_field_catalog(lines: DataFrame) -> DataFrame:
     return out
 
 
+def in_all_places(types: dict[str, str], top: str = "") -> T.StructType:
+    """A record schema that looks for every field in each place; ``top`` adds fields of the top level only."""
+    fields = ", ".join(f"{name} {kind}" for name, kind in types.items())
+    return T.StructType.fromDDL(f"{top}{fields}, ip_geo STRUCT<{fields}>, query STRUCT<{fields}>")
+
+
+def folder_places(lines: DataFrame, names: list[str]) -> DataFrame:
+    """Per ``folder`` (whole path), the places where some record has each field, null values included."""
+    fields = dict.fromkeys(names, PLACES)
+    recs = parse_lines(lines, schema=in_all_places(dict.fromkeys(names, "VARIANT")), lineage=False)
+    per_file = place_flags(recs.select("file_path", *place_values(fields, variant_text)), "file_path", fields)
+    return place_flags(per_file.withColumn("folder", folder_of("file_path")), "folder", fields)
+
+
 def flatten_click_structs(lines: DataFrame) -> DataFrame:
-    """One flat row per click line, clashing names resolved per folder.
+    """One flat row per click line, every field taken from its folder's first place that has it.
 
-    Which place each folder uses comes from a first pass, counted per file and
-    then per folder (so the folder of a line is worked out once per file);
-    every line then looks up its file's choice in a table of one row per file,
-    broadcast after its size is checked.
+    A first pass finds the places of each folder, counted per file before per
+    folder. That table has one row per folder and is broadcast once its size is
+    checked, so the lines themselves are not shuffled.
     """
-    recs = clicks(lines, lineage=False)
-    fixed = []
-    for name, place in FLAT_COLUMNS:
-        if place is not None:
-            c = F.col(name) if place == "top" else F.col(place).getField(name)
-            fixed.append(c.alias(name))
-    narrow = recs.select("file_path", "line_no", *fixed, *place_values(MOVABLE_FIELDS, variant_text))
-    per_file = with_lineage(place_flags(narrow, "file_path", MOVABLE_FIELDS))
-    per_folder = place_flags(per_file, "folder", MOVABLE_FIELDS)
-    file_choice = per_file.select("file_path", "folder").join(per_folder, "folder").drop("folder")
-    resolved = resolve_places(narrow, file_choice, "file_path", MOVABLE_FIELDS)
-    return resolved.select("file_path", "line_no", *[name for name, _ in FLAT_COLUMNS])
+    fields = dict.fromkeys(FLAT_COLUMNS, PLACES)
+    recs = clicks(lines, in_all_places(FLAT_COLUMNS), lineage=False)
+    narrow = recs.select("file_path", "line_no", folder_of("file_path").alias("folder"),
+                         *place_values(fields, lambda value: value))
+    flat = resolve_places(narrow, folder_places(lines, list(FLAT_COLUMNS)), "folder", fields)
+    return flat.select("file_path", "line_no", *[
+        variant_text(name).alias(name) if kind == "VARIANT" else name for name, kind in FLAT_COLUMNS.items()])
 
 
 def folder_column_resolution(lines: DataFrame) -> DataFrame:

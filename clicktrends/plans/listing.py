@@ -130,3 +130,21 @@ def landing_folder_discovery(listing: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("objects"),
                  F.count(F.when(F.col("size_bytes") == 0, F.lit(1))).cast("bigint").alias("empty_objects"),
                  F.sum("size_bytes").cast("bigint").alias("bytes")))
+
+
+def landing_delivery_audit(lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """Each object's size in the listing against the bytes that landed, and what that means.
+
+    A listed object's size is that of its latest delivery. Every landed line
+    counts its UTF-8 bytes and a newline. ``status`` is 'unlisted', 'empty',
+    'missing' (listed with a size, no lines), 'complete' or 'different'.
+    """
+    latest = F.max(F.struct("arrived_at", "etag", "size_bytes")).getField("size_bytes")
+    listed = listing.groupBy("file_path").agg(latest.cast("bigint").alias("listed_bytes"))
+    landed = lines.groupBy("file_path").agg(F.sum(F.octet_length("line") + 1).cast("bigint").alias("landed_bytes"))
+    size, got = F.col("listed_bytes"), F.col("landed_bytes")
+    status = (F.when(size.isNull(), "unlisted").when((size == 0) & (got == 0), "empty")
+              .when(got == 0, "missing").when(size == got, "complete").otherwise("different"))
+    return (listed.join(landed, "file_path", "full")
+            .select("file_path", "listed_bytes", F.coalesce("landed_bytes", F.lit(0).cast("bigint")).alias("landed_bytes"))
+            .withColumn("status", status))

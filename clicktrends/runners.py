@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrends import tables
-from clicktrends.plans import landing, listing, report, trend
+from clicktrends.plans import landing, listing, report, single_clicks, trend
 from clicktrends.functions.files import epoch_micros
 from clicktrends.plans.jobs import export_report
 from clicktrends.session import new_run_dir
@@ -249,6 +249,16 @@ def sampled_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     return landing.sampled_daily_totals(tables.landing_lines(spark, folder), fraction=0.1)
 
 
+def campaign_daily_bill(spark: SparkSession, folder: str) -> DataFrame:
+    """What each campaign owes per day in June, every click billed once."""
+    return single_clicks.campaign_daily_bill(tables.june_lines(spark, folder))
+
+
+def session_click_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """June sessions with ten or more clicks of one publisher and day within a minute."""
+    return single_clicks.session_click_bursts(tables.june_lines(spark, folder), min_clicks=10, seconds=60)
+
+
 # ---- object listing ---------------------------------------------------------
 
 
@@ -262,6 +272,11 @@ def landing_folder_discovery(spark: SparkSession, folder: str) -> DataFrame:
     return listing.landing_folder_discovery(tables.landing_files(spark, folder))
 
 
+def landing_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landing object's listed size against the bytes that landed."""
+    return listing.landing_delivery_audit(tables.landing_lines(spark, folder), tables.landing_files(spark, folder))
+
+
 def landing_object_catalog(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
     """Upsert the listing into a catalog table batch by batch, in arrival order.
 

@@ -1,7 +1,8 @@
 """Loading the project's tables from a folder of Parquet files.
 
 A table folder holds one ``<name>.parquet`` per table: ``landing_lines`` (raw
-lines of the landing objects), ``landing_files`` (the object listing),
+lines of the landing objects), ``june_lines`` (the same for the month after),
+``landing_files`` (the object listing),
 ``clean_history`` (the clean table in its older layout) and
 ``watched_publishers`` (analysts' publisher lists).
 """
@@ -25,6 +26,10 @@ def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "landing_lines")
 
 
+def june_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return load(spark, folder, "june_lines")
+
+
 def landing_files(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "landing_files")
 

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("landing_lines", "landing_files", "clean_history", "watched_publishers")
+TABLES = ("landing_lines", "june_lines", "landing_files", "clean_history", "watched_publishers")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
