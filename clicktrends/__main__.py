@@ -1,9 +1,10 @@
 """Command line: run the whole batch, or only the clean-up job.
 
-    python -m clicktrends run SOURCE OUTPUT [--k 5] [--unit 1000] [--sigma 1.0]
-    python -m clicktrends ingest SOURCE CLEAN_TABLE [--append]
+    python -m clicktrends run SOURCE OUTPUT [--k 5] [--unit 1000] [--sigma 1.0] [--anonymous]
+    python -m clicktrends ingest SOURCE CLEAN_TABLE [--append] [--anonymous]
 
-SOURCE is the landing prefix (any Hadoop URI; ``s3a://`` is read anonymously).
+SOURCE is the landing prefix (any Hadoop URI); ``--anonymous`` reads a public
+``s3a://`` bucket without credentials.
 ``run`` writes OUTPUT/clean (Parquet by day), OUTPUT/report_csv (one CSV
 file) and OUTPUT/trend, replacing earlier output. Use spark-submit to pass
 cluster settings; ``spark.checkpoint.dir`` must point at shared storage.
@@ -15,6 +16,7 @@ import argparse
 
 from clicktrends.plans import ingest, jobs
 from clicktrends.session import build_session
+from clicktrends.sources.records import ANONYMOUS_S3_OPTIONS
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -30,13 +32,17 @@ def main(argv: list[str] | None = None) -> None:
     load.add_argument("source")
     load.add_argument("clean_table")
     load.add_argument("--append", action="store_true")
+    for command in (run, load):
+        command.add_argument("--anonymous", action="store_true")
     args = parser.parse_args(argv)
+    options = ANONYMOUS_S3_OPTIONS if args.anonymous else None
 
     spark = build_session()
     if args.command == "run":
-        jobs.run(spark, args.source, args.output, k=args.k, unit=args.unit, sigma=args.sigma)
+        jobs.run(spark, args.source, args.output, k=args.k, unit=args.unit, sigma=args.sigma, options=options)
     else:
-        ingest.ingest_click_logs(spark, args.source, args.clean_table, mode="append" if args.append else "overwrite")
+        ingest.ingest_click_logs(spark, args.source, args.clean_table, options=options,
+                                 mode="append" if args.append else "overwrite")
 
 
 if __name__ == "__main__":

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 # checked and are dropped, so times are cut to the minute.
 STAMP_PATTERN = r"\d{4}-\d{2}-\d{2}-\d{2}-\d{2}(?=-\d{2})"
 
+# Scheme and bucket or host of a URI.
+SCHEME_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
 # Layout of the minute label the clean table used to store as text.
 MINUTE_LABEL_FORMAT = "yyyy-MM-dd HH:mm"
 
@@ -126,11 +129,9 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
 def relative_to(path: Column | str, root: str) -> Column:
     """Path relative to a root folder.
 
-    The root may be given with or without a scheme ('/data/landing',
-    'file:///data/landing', 's3a://bucket/landing'); Spark reports file paths
-    as URIs, so only the root's path part is matched.
+    Both may come with or without a scheme and a bucket ('/data/landing',
+    'file:///data/landing', 's3a://bucket'); only their path parts are compared.
     """
-    root_path = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/") + "/"
-    c = _col(path)
-    at = F.instr(c, root_path)
-    return F.when(at > 0, c.substr(at + F.lit(len(root_path)), F.lit(1 << 30))).otherwise(c)
+    root_path = re.sub(SCHEME_PATTERN, "", root).rstrip("/") + "/"
+    c = F.regexp_replace(_col(path), SCHEME_PATTERN, "")
+    return F.when(c.startswith(root_path), F.substring(c, len(root_path) + 1, 1 << 30)).otherwise(c)

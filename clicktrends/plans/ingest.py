@@ -28,12 +28,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrends.functions.files import day_of, file_time
+from clicktrends.functions.files import day_of, file_time, folder_of
 from clicktrends.functions.ids import clean_publisher_id, cut_long_id
-from clicktrends.operators.joins import materialize
+from clicktrends.operators.joins import join_small, materialize
 from clicktrends.operators.schema import place_flags, place_values, resolve_places
-from clicktrends.sources.clean_table import CLEAN_COLUMNS, write_clean
-from clicktrends.sources.records import ID_SCHEMA, PLACES, add_file_lineage, scan_click_files, variant_text
+from clicktrends.sources.clean_table import CLEAN_COLUMNS, FOLDER_COLUMN, write_clean
+from clicktrends.sources.records import (
+    ID_SCHEMA,
+    PLACES,
+    add_file_lineage,
+    has_top_field,
+    scan_click_files,
+    variant_text,
+)
 
 # Where the publisher id may sit, in clash order.
 ID_FIELDS = {"publisher_id": PLACES}
@@ -44,14 +51,9 @@ class MissingFieldError(ValueError):
 
 
 def _has_field(records: DataFrame, name: str) -> Column:
-    """True where the record has the field, if only with a null value (seen in its text, if there is one)."""
+    """True where the record has the struct, if only with a null value (looked up in its text, if kept)."""
     found = F.col(name).isNotNull()
-    return found | F.col("line").rlike(rf'"{name}"\s*:') if "line" in records.columns else found
-
-
-def _folder_key(counts: DataFrame) -> str:
-    """The column that tells folders apart: the whole path, where known."""
-    return "folder" if "folder" in counts.columns else "source_dir"
+    return F.when(found, True).otherwise(has_top_field("line", name)) if "line" in records.columns else found
 
 
 def id_place_counts(records: DataFrame, keys: list[str], cut: bool = True,
@@ -87,8 +89,8 @@ def resolved_id_counts(records: DataFrame, keys: list[str], cut: bool = True,
                        sums: tuple[str, ...] = ()) -> DataFrame:
     """Clicks per ``keys`` and raw id (``publisher_id``) after the folder's place rule.
 
-    ``keys`` must include ``source_dir``, unless ``lineage`` is given: then
-    ``keys`` is a raw per-file key and ``lineage`` turns it into ``source_dir``
+    ``keys`` must include ``folder``, unless ``lineage`` is given: then ``keys``
+    is a raw per-file key and ``lineage`` turns it into ``folder``, ``source_dir``
     and ``file_name`` on the (much smaller) per-file counts. The id is the raw
     text (cut when ``cut``), NULL when the chosen place has none.
     """
@@ -98,12 +100,11 @@ def resolved_id_counts(records: DataFrame, keys: list[str], cut: bool = True,
     counts = counts.drop("_struct_ip_geo", "_struct_query")
     if lineage is not None:
         counts = lineage(counts)
-    key = _folder_key(counts)
-    return resolve_places(counts, place_flags(counts, key, ID_FIELDS), key, ID_FIELDS)
+    return resolve_places(counts, place_flags(counts, "folder", ID_FIELDS), "folder", ID_FIELDS)
 
 
 def rows_from_counts(counts: DataFrame, flags: DataFrame | None = None) -> DataFrame:
-    """Clean rows from per-file id counts (``source_dir``, ``file_name``, place columns, ``clicks``).
+    """Clean rows, with their ``folder_path``, from per-file id counts (lineage, place columns, ``clicks``).
 
     ``flags`` (one row per folder, the columns of :func:`place_flags`, already
     checkpointed) fixes each folder's place; by default it is computed from
@@ -111,26 +112,24 @@ def rows_from_counts(counts: DataFrame, flags: DataFrame | None = None) -> DataF
     """
     counts = counts.drop("_struct_ip_geo", "_struct_query")
     given = flags is not None
-    key = "source_dir" if given else _folder_key(counts)
-    if not given:
-        flags = place_flags(counts, key, ID_FIELDS)
-    resolved = resolve_places(counts, flags, key, ID_FIELDS, flags_materialized=given)
+    resolved = resolve_places(counts, flags if given else place_flags(counts, "folder", ID_FIELDS), "folder",
+                              ID_FIELDS, flags_materialized=given)
     rows = (resolved.withColumn("publisher_id", clean_publisher_id("publisher_id"))
-            .groupBy(*dict.fromkeys([_folder_key(resolved), "source_dir", "file_name", "publisher_id"]))
+            .groupBy(F.col("folder").alias(FOLDER_COLUMN), "source_dir", "file_name", "publisher_id")
             .agg(F.sum("clicks").cast("bigint").alias("total_clicks")))
     return (rows.withColumn("file_ts", file_time("file_name"))
             .withColumn("click_date", day_of("file_ts"))
-            .select(*CLEAN_COLUMNS))
+            .select(*CLEAN_COLUMNS, FOLDER_COLUMN))
 
 
 def clean_rows(records: DataFrame, validate: bool = True, file_key: str | None = None,
                lineage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The clean table's rows from parsed click records (see the module notes).
 
-    Records carry ``source_dir`` and ``file_name``, or only a raw per-file
+    Records carry ``folder``, ``source_dir`` and ``file_name``, or only a raw per-file
     ``file_key`` that ``lineage`` maps to them after the first aggregation.
     """
-    keys = [file_key] if file_key else ["source_dir", "file_name"]
+    keys = [file_key] if file_key else ["folder", "source_dir", "file_name"]
     counts = materialize(id_place_counts(records, keys, cut=True))
     if validate:
         check_required_fields(counts)
@@ -139,30 +138,55 @@ def clean_rows(records: DataFrame, validate: bool = True, file_key: str | None =
     return rows_from_counts(counts)
 
 
-def file_id_counts(spark: SparkSession, source: str | list[str],
-                   relative_root: str | None = None) -> DataFrame:
+def file_id_counts(spark: SparkSession, source: str | list[str], relative_root: str | None = None,
+                   options: dict[str, str] | None = None) -> DataFrame:
     """Checkpointed per-file id counts of the landing files under ``source``, with their lineage."""
-    counts = materialize(id_place_counts(scan_click_files(spark, source, schema=ID_SCHEMA), ["file_uri"]))
+    records = scan_click_files(spark, source, schema=ID_SCHEMA, options=options)
+    counts = materialize(id_place_counts(records, ["file_uri"]))
     return add_file_lineage(counts, source, relative_root=relative_root)
 
 
-def ingest_click_logs(spark: SparkSession, source: str | list[str], clean_path: str,
-                      mode: str = "overwrite", relative_root: str | None = None) -> None:
+def ingest_click_logs(spark: SparkSession, source: str | list[str], clean_path: str, mode: str = "overwrite",
+                      relative_root: str | None = None, options: dict[str, str] | None = None) -> None:
     """Run the clean-up job: read every file under ``source`` and write the clean table.
 
     ``mode='overwrite'`` rebuilds the table (a rerun does not double counts);
-    ``'append'`` adds the batch next to existing rows, as an incremental load
-    does.
+    ``'append'`` adds the batch next to existing rows. ``options`` go to the
+    file reader, for example for a bucket that is read without credentials.
     """
-    write_clean(clean_rows_from_files(spark, source, relative_root=relative_root), clean_path, mode)
+    rows = clean_rows_from_files(spark, source, relative_root=relative_root, options=options)
+    write_clean(rows, clean_path, mode)
 
 
 def clean_rows_from_files(spark: SparkSession, source: str | list[str], validate: bool = True,
-                          relative_root: str | None = None) -> DataFrame:
+                          relative_root: str | None = None, options: dict[str, str] | None = None) -> DataFrame:
     """Clean rows of every landing file under ``source``; per-line work is the parse only."""
-    records = scan_click_files(spark, source, schema=ID_SCHEMA)
+    counts = file_id_counts(spark, source, relative_root, options)
+    if validate:
+        check_required_fields(counts)
+    return rows_from_counts(counts)
 
-    def lineage(counts: DataFrame) -> DataFrame:
-        return add_file_lineage(counts, source, relative_root=relative_root)
 
-    return clean_rows(records, validate=validate, file_key="file_uri", lineage=lineage)
+# What every folder needs, and the columns of the id counts that show it.
+NEEDED_FIELDS = {"ip_geo": ["_struct_ip_geo"], "query": ["_struct_query"],
+                 "publisher_id": [f"_has__{place}__publisher_id" for place in PLACES]}
+
+
+def load_validated_tree(spark: SparkSession, source: str, clean_path: str, refused_path: str) -> None:
+    """Load a landing tree day by day, refusing every day that has a folder without a needed field.
+
+    A day is the folder above the hour folders. All days are judged before
+    anything is written, in one scan of the tree. Refused days go to their own
+    table with the folders and fields that are missing; the rows of the other
+    days make up the clean table.
+    """
+    counts = file_id_counts(spark, source)
+    has = [F.coalesce(F.max(F.array_max(F.array(*columns))), F.lit(False)).alias(name) for name, columns in NEEDED_FIELDS.items()]
+    lacking = F.filter(F.array(*[F.when(~F.col(name), F.lit(name)) for name in NEEDED_FIELDS]), lambda name: name.isNotNull())
+    refused = materialize(counts.groupBy("folder").agg(*has).select(
+        folder_of("folder").alias("day_path"), F.col("folder").alias(FOLDER_COLUMN), lacking.alias("missing_fields"))
+        .where(F.size("missing_fields") > 0))
+    refused.write.mode("overwrite").parquet(refused_path)
+    days = refused.select("day_path").distinct()
+    loaded = join_small(counts.withColumn("day_path", folder_of("folder")), days, "day_path", "left_anti")
+    write_clean(rows_from_counts(loaded.drop("day_path")), clean_path, "overwrite")

@@ -31,11 +31,14 @@ def write_trend(report: DataFrame, trend_dir: str, unit: int = 1000, sigma: floa
 
 
 def run(spark: SparkSession, source: str, output: str, k: int = 5, unit: int = 1000,
-        sigma: float = 1.0) -> DataFrame:
-    """Landing logs under ``source`` to ``output``/{clean, report_csv, trend}; returns the trend."""
+        sigma: float = 1.0, options: dict[str, str] | None = None) -> DataFrame:
+    """Landing logs under ``source`` to ``output``/{clean, report_csv, trend}; returns the trend.
+
+    ``options`` go to the reader of the landing files.
+    """
     base = output.rstrip("/")
     clean_dir, csv_dir, trend_dir = f"{base}/clean", f"{base}/report_csv", f"{base}/trend"
-    ingest_click_logs(spark, source, clean_dir, mode="overwrite")
+    ingest_click_logs(spark, source, clean_dir, mode="overwrite", options=options)
     report = export_report(spark, read_clean(spark, clean_dir), csv_dir, k)
     write_trend(report, trend_dir, unit, sigma)
     return spark.read.parquet(trend_dir)

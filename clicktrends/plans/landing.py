@@ -29,6 +29,7 @@ from clicktrends.operators.joins import materialize
 from clicktrends.operators.schema import place_flags, place_values, resolve_places
 from clicktrends.operators.sketches import hash_sample
 from clicktrends.plans.ingest import clean_rows, resolved_id_counts
+from clicktrends.sources.clean_table import CLEAN_COLUMNS
 from clicktrends.sources.records import (
     COST_SCHEMA,
     COUNTRY_SCHEMA,
@@ -103,7 +104,7 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
 def clean_rows_from_lines(lines: DataFrame) -> DataFrame:
     """The clean table's rows computed from the lines table, without staging files."""
     return clean_rows(clicks(lines, ID_SCHEMA, lineage=False), validate=False, file_key="file_path",
-                      lineage=with_lineage)
+                      lineage=with_lineage).select(*CLEAN_COLUMNS)
 
 
 def _raw_ids(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrends import tables
-from clicktrends.plans import landing, listing, report, single_clicks, trend
+from clicktrends.plans import incremental, landing, listing, report, single_clicks, trend
 from clicktrends.functions.files import epoch_micros
 from clicktrends.plans.jobs import export_report
 from clicktrends.session import new_run_dir
@@ -36,6 +36,14 @@ def clean_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return read_clean(spark, out)
 
 
+def repair_doubled_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """The older clean table written by day, cleared of rows stored twice and read back."""
+    out = new_run_dir(spark, "clean-repair")
+    write_clean(tables.clean_history_table(spark, folder), out, mode="overwrite")
+    incremental.repair_doubled_loads(spark, out)
+    return read_clean(spark, out)
+
+
 def publisher_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per publisher and day, the NULL day its own group."""
     return report.publisher_daily_totals(tables.clean_history_table(spark, folder))

@@ -137,14 +137,13 @@ def scan_click_files(spark: SparkSession, root: str | list[str], schema: T.Struc
                      options: dict[str, str] | None = None) -> DataFrame:
     """Scan every JSON-lines file under ``root`` (any depth) in one pass.
 
-    Works on any Hadoop file system URI; for a public S3 prefix (``s3a://``)
-    the read is anonymous. ``root`` may also be a list of files or folders
-    (an incremental batch). Adds only ``file_uri``, the file's URI as Spark
+    Works on any Hadoop file system URI. ``options`` go to the reader, such as
+    :data:`ANONYMOUS_S3_OPTIONS` for a public bucket. ``root`` may also be a
+    list of files or folders (an incremental batch). Adds only ``file_uri``, the file's URI as Spark
     reports it: jobs that aggregate group by it and derive the file's folder
     and name once per group with :func:`add_file_lineage`.
     """
-    text = (spark.read.options(**reader_options_for(root)).option("recursiveFileLookup", "true")
-            .options(**(options or {})).text(root))
+    text = spark.read.option("recursiveFileLookup", "true").options(**(options or {})).text(root)
     return text_records(text, schema)
 
 
@@ -230,7 +229,15 @@ def json_object(line: Column | str) -> Column:
     return F.when(is_json_object(c), F.try_parse_json(c))
 
 
-# Reader options for a public S3 prefix read without credentials (needs the
+def has_top_field(line: Column | str, name: str) -> Column:
+    """True when the line is exactly one JSON object with this key at its top level, null or not."""
+    c = F.col(line) if isinstance(line, str) else line
+    maps = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<map<string,string>>", JSON_OPTIONS)
+    keys = F.map_keys(F.get(maps, F.lit(0)))
+    return F.coalesce((F.size(maps) == 1) & F.array_contains(keys, name), F.lit(False))
+
+
+# Options for reading a public S3 prefix without credentials (needs the
 # hadoop-aws module on the classpath). File-source options that start with
 # "fs." reach the Hadoop configuration of that read only.
 ANONYMOUS_S3_OPTIONS = {
@@ -238,14 +245,8 @@ ANONYMOUS_S3_OPTIONS = {
 }
 
 
-def reader_options_for(root: str | list[str]) -> dict[str, str]:
-    """Anonymous access for s3a:// roots, nothing for other file systems."""
-    first = root if isinstance(root, str) else (root[0] if root else "")
-    return dict(ANONYMOUS_S3_OPTIONS) if first.startswith("s3a://") else {}
-
-
 def read_lines(spark: SparkSession, root: str | list[str], relative_root: str | None = None,
-               lineage: bool = True) -> DataFrame:
+               lineage: bool = True, options: dict[str, str] | None = None) -> DataFrame:
     """Every physical line of every file under ``root`` (any depth), blank ones included.
 
     Columns: ``line``, ``_block`` (start of the file split) and, with
@@ -253,8 +254,8 @@ def read_lines(spark: SparkSession, root: str | list[str], relative_root: str |
     ``file_name``; without it the raw ``file_uri``, for jobs that count per
     file first and add the lineage with :func:`add_file_lineage`.
     """
-    df = (spark.read.options(**reader_options_for(root)).option("recursiveFileLookup", "true")
-          .text(root).withColumnRenamed("value", "line"))
+    df = (spark.read.option("recursiveFileLookup", "true").options(**(options or {})).text(root)
+          .withColumnRenamed("value", "line"))
     raw = df.select("line", F.col("_metadata.file_path").alias("file_uri"),
                     F.col("_metadata.file_block_start").alias("_block"))
     return add_file_lineage(raw, root, relative_root=relative_root) if lineage else raw

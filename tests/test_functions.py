@@ -19,6 +19,7 @@ from clicktrends.functions import (
     id_outcome,
     minute_label,
     parse_minute_label,
+    relative_to,
     source_dir_of,
 )
 
@@ -99,9 +100,11 @@ def test_time_differences_ignore_the_session_time_zone(spark):
     assert row.e == int((dt.datetime(2024, 3, 10, 1, 30) - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
 
 
-def test_anonymous_reads_only_for_s3a():
-    from clicktrends.sources.records import ANONYMOUS_S3_OPTIONS, reader_options_for
-    assert reader_options_for("s3a://bucket/click_log/2024/05/") == ANONYMOUS_S3_OPTIONS
-    assert reader_options_for(["s3a://bucket/a.json"]) == ANONYMOUS_S3_OPTIONS
-    assert reader_options_for("/data/landing") == {}
-    assert reader_options_for("hdfs:///landing") == {}
+@pytest.mark.parametrize("path, root, expected", [
+    ("s3a://bucket/2024/05/a.json", "s3a://bucket", "2024/05/a.json"),
+    ("s3a://bucket/2024/05/a.json", "s3a://bucket/2024/", "05/a.json"),
+    ("file:///data/in/data/in/a.json", "/data/in", "data/in/a.json"),
+])
+def test_paths_are_relative_to_any_kind_of_root(spark, path, root, expected):
+    df = spark.createDataFrame([(path,)], "p string")
+    assert df.select(relative_to("p", root)).first()[0] == expected

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clicktrends.plans import landing
 from clicktrends.plans import incremental, jobs, landing_files
-from clicktrends.plans.ingest import MissingFieldError, ingest_click_logs
+from clicktrends.plans.ingest import MissingFieldError, ingest_click_logs, load_validated_tree
 from clicktrends.plans.report import top_publishers_report
 from clicktrends.sources.clean_table import read_clean, write_clean
 from clicktrends.sources.records import number_lines, read_lines
@@ -190,12 +190,12 @@ def test_incremental_stop_and_resume_counts_each_object_once(spark):
     assert incremental.ingest_increment(spark, listing, root, out, until=dt.datetime(2024, 5, 22, 1)) == 2
     planned = incremental.plan_increment(spark, listing, out, until=dt.datetime(2024, 5, 22, 2)).collect()
     incremental.write_increment(spark, planned, root, out)  # stopped before the commit
-    assert incremental.read_committed(spark, out).agg(F.sum("total_clicks")).first()[0] == 7
+    assert read_clean(spark, out).agg(F.sum("total_clicks")).first()[0] == 7
     assert incremental.ingest_increment(spark, listing, root, out) == 2
     assert incremental.ingest_increment(spark, listing, root, out) == 0
-    assert rows(incremental.read_committed(spark, out)) == sorted(CLEAN, key=str)
+    assert rows(read_clean(spark, out)) == sorted(CLEAN, key=str)
     assert incremental.ingest_increment(spark, listing, root, out, redeliveries="replace") == 1
-    assert rows(incremental.read_committed(spark, out)) == sorted(CLEAN, key=str)
+    assert rows(read_clean(spark, out)) == sorted(CLEAN, key=str)
 
 
 def _files_of(path: str) -> dict[str, float]:
@@ -227,14 +227,67 @@ def test_reload_days_replaces_only_reloaded_days(spark):
 def test_backfill_replaces_only_its_folders(spark):
     root, out = write_tree(TREE), new_dir()
     ingest_click_logs(spark, root, out)
-    stale = [("va-777", dt.datetime(2024, 5, 20, 10, 15), "gone.json", 9, "20/10", dt.date(2024, 5, 20))]
+    stale = [("va-777", dt.datetime(2024, 5, 20, 10, 15), "gone.json", 9, "20/10", dt.date(2024, 5, 20), "20/10"),
+             ("va-778", dt.datetime(2024, 5, 3, 0, 0), "alone.json", 9, "20/10", dt.date(2024, 5, 3), "20/10")]
     schema = ("publisher_id string, file_ts timestamp_ntz, file_name string, total_clicks bigint, "
-              "source_dir string, click_date date")
+              "source_dir string, click_date date, folder_path string")
     write_clean(spark.createDataFrame(stale, schema), out, mode="append")
     incremental.backfill_folders(spark, root, "20", "20", out)
     assert rows(read_clean(spark, out)) == sorted(CLEAN, key=str)
 
 
+def test_repair_keeps_one_of_equal_rows_and_survives_a_stop(spark):
+    root, out = write_tree(TREE), new_dir()
+    ingest_click_logs(spark, root, out)
+    once = spark.createDataFrame([("va-5", None, "x.json", 1, "01/00", dt.date(2024, 4, 1))], read_clean(spark, out).schema)
+    write_clean(once, out)
+    april = {k: v for k, v in _files_of(out).items() if k.startswith("click_date=2024-04-01")}
+    ingest_click_logs(spark, root, out, mode="append")
+    prepared = incremental.prepare_repair(spark, out)
+    # Stopped while days were being replaced: one of them is gone, made up for this test.
+    incremental.replace_days(read_clean(spark, out).limit(0), out, [dt.date(2024, 5, 20)])
+    assert prepared and incremental.repair_doubled_loads(spark, out) == 1
+    assert rows(read_clean(spark, out)) == sorted(CLEAN + [tuple(once.first())], key=str)
+    assert incremental.repair_doubled_loads(spark, out) == 0
+    assert {k: v for k, v in _files_of(out).items() if k.startswith("click_date=2024-04-01")} == april
+
+
+def test_months_with_equal_day_folders_stay_apart(spark):
+    june = '{"publisher_id":"VA-606","ip_geo":null,"query":{}}'
+    tree = {f"2024/05/{path}": lines for path, lines in TREE.items()}
+    tree["2024/06/20/10/a-2024-05-20-10-15-42.json"] = [june]  # the same file name, day and hour
+    root, out, batches = write_tree(tree), new_dir(), new_dir()
+    ingest_click_logs(spark, root, out)
+    expected = rows(read_clean(spark, out))
+    assert expected == sorted(CLEAN + [("VA-606", *CLEAN[0][1:3], 1, *CLEAN[0][4:])], key=str)
+    incremental.backfill_folders(spark, root, "20", "21", out, month="2024/06")
+    assert rows(read_clean(spark, out)) == expected
+    listing = spark.createDataFrame([(p, dt.datetime(2024, 7, i + 1), "e", 1) for i, p in enumerate(sorted(tree))],
+                                    "file_path string, arrived_at timestamp_ntz, etag string, size_bytes bigint")
+    assert incremental.ingest_increment(spark, listing, root, batches, batch_objects=3) == 5
+    assert rows(read_clean(spark, batches)) == expected
+
+
+def test_a_batch_stopped_before_the_first_commit_is_not_read(spark):
+    root, out = write_tree(TREE), new_dir()
+    incremental.write_increment(spark, [{"file_path": p, "etag": "e"} for p in TREE], root, out)
+    assert read_clean(spark, out).count() == 0
+
+
+def test_tree_load_refuses_days_without_a_needed_field(spark):
+    # Made-up records: June's 20th has one hour without query; null values are enough elsewhere.
+    tree = {"2024/05/" + path: lines for path, lines in TREE.items()} | {
+        "2024/06/20/10/a.json": ['{"publisher_id":"VA-606","ip_geo":null,"query":null}'],
+        "2024/06/20/11/b.json": ['{"publisher_id":"VA-606","ip_geo":{"query":1}}', '{"query":{}} {"query":{}}'],
+        "2024/06/21/00/c.json": ['{"publisher_id":null,"ip_geo":null,"query":null}']}
+    out, refused = new_dir(), new_dir()
+    load_validated_tree(spark, write_tree(tree), out, refused)
+    assert rows(spark.read.parquet(refused)) == [("2024/06/20", "2024/06/20/11", ["query"])]
+    got = {(r.folder_path, r.publisher_id): r.total_clicks for r in read_clean(spark, out, with_folder=True).collect()}
+    assert got[("2024/06/21/00", "null")] == 1 and got[("2024/05/20/10", "va-101")] == 2
+    assert not [key for key in got if key[0].startswith("2024/06/20")]
+
+
 def test_incremental_equals_full_ingest_when_a_folder_changes_place(spark):
     tree = dict(TREE)
     tree["22/05/e-2024-05-22-05-00-00.json"] = [
@@ -250,10 +303,10 @@ def test_incremental_equals_full_ingest_when_a_folder_changes_place(spark):
     arrivals = [(p, dt.datetime(2024, 5, 23, i), f"e{i}", 1) for i, p in enumerate(order)]
     listing = spark.createDataFrame(arrivals, "file_path string, arrived_at timestamp_ntz, etag string, size_bytes bigint")
     assert incremental.ingest_increment(spark, listing, root, inc, until=dt.datetime(2024, 5, 23, 4)) == 5
-    before = {(r.file_name, r.publisher_id) for r in incremental.read_committed(spark, inc).collect()}
+    before = {(r.file_name, r.publisher_id) for r in read_clean(spark, inc).collect()}
     assert ("e-2024-05-22-05-00-00.json", "va-555") in before
     assert incremental.ingest_increment(spark, listing, root, inc) == 1
-    after = rows(incremental.read_committed(spark, inc))
+    after = rows(read_clean(spark, inc))
     assert after == rows(read_clean(spark, full))
     assert ("e-2024-05-22-05-00-00.json", "null") in {(r[2], r[0]) for r in after}
 
