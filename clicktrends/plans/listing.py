@@ -19,51 +19,33 @@ from clicktrends.operators.joins import materialize
 CATALOG_COLUMNS = ["file_path", "first_arrival", "last_arrival", "size_bytes", "etag", "deliveries"]
 
 
+# Every delivery of an object, kept so that a listing row merged again changes nothing.
+HISTORY = "history"
+
+
 def _latest(col: str):
     return F.max_by(F.col(col), F.struct("arrived_at", "etag"))
 
 
 def object_catalog(listing: DataFrame) -> DataFrame:
-    """One row per object: first and last arrival, current size and etag, deliveries."""
+    """One row per object: first and last arrival, current size and etag, deliveries and their history."""
     return listing.groupBy("file_path").agg(
         F.min("arrived_at").alias("first_arrival"),
         F.max("arrived_at").alias("last_arrival"),
         _latest("size_bytes").cast("bigint").alias("size_bytes"),
         _latest("etag").alias("etag"),
-        F.countDistinct("arrived_at", "etag").cast("bigint").alias("deliveries"))
+        F.countDistinct("arrived_at", "etag").cast("bigint").alias("deliveries"),
+        F.collect_set(F.struct("arrived_at", "etag", F.col("size_bytes").cast("bigint").alias("size_bytes"))).alias(HISTORY))
 
 
-def merge_listing(catalog: DataFrame | None, batch: DataFrame) -> DataFrame:
+def merge_listing(catalog: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert a batch of listing rows into the catalog by ``file_path``.
 
-    Batches come in arrival order. A row equal to an object's current
-    delivery changes nothing; a newer delivery replaces size and etag and
-    counts one more delivery; new objects are added.
+    The catalog's own deliveries and the batch's are summed up together, so
+    batches may come in any order and any number of times.
     """
-    deliveries = batch.select("file_path", "arrived_at", "etag", "size_bytes").distinct()
-    if catalog is None:
-        return object_catalog(deliveries)
-    seen = catalog.select("file_path", F.col("last_arrival").alias("arrived_at"), "etag")
-    fresh = deliveries.join(seen, ["file_path", "arrived_at", "etag"], "left_anti")
-    update = object_catalog(fresh)
-    old = catalog.alias("o")
-    new = update.alias("n")
-    merged = old.join(new, "file_path", "full")
-
-    def newer(col: str):
-        newer_wins = F.col("n.last_arrival").isNotNull() & (
-            F.col("o.last_arrival").isNull()
-            | (F.struct("n.last_arrival", "n.etag") > F.struct("o.last_arrival", "o.etag")))
-        return F.when(newer_wins, F.col(f"n.{col}")).otherwise(F.col(f"o.{col}"))
-
-    return merged.select(
-        "file_path",
-        F.least("o.first_arrival", "n.first_arrival").alias("first_arrival"),
-        F.greatest("o.last_arrival", "n.last_arrival").alias("last_arrival"),
-        newer("size_bytes").alias("size_bytes"),
-        newer("etag").alias("etag"),
-        (F.coalesce("o.deliveries", F.lit(0)) + F.coalesce("n.deliveries", F.lit(0))).cast("bigint")
-        .alias("deliveries"))
+    known = catalog.select("file_path", F.inline(HISTORY))
+    return object_catalog(known.unionByName(batch.select("file_path", "arrived_at", "etag", "size_bytes")))
 
 
 CATALOG_PARTITION = "day_folder"
@@ -77,6 +59,9 @@ def _catalog_schema() -> T.StructType:
         T.StructField("size_bytes", T.LongType()),
         T.StructField("etag", T.StringType()),
         T.StructField("deliveries", T.LongType()),
+        T.StructField(HISTORY, T.ArrayType(T.StructType([
+            T.StructField("arrived_at", T.TimestampNTZType()), T.StructField("etag", T.StringType()),
+            T.StructField("size_bytes", T.LongType())]))),
         T.StructField(CATALOG_PARTITION, T.StringType()),
     ])
 

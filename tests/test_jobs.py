@@ -334,6 +334,9 @@ def test_catalog_upsert_is_idempotent_and_takes_later_deliveries(spark):
     assert got["click_log/2024/05/21/00/b.json"].deliveries == 1
     assert {k: v for k, v in _files_of(path).items() if "day_folder=21" in k} == \
         {k: v for k, v in day21.items() if "day_folder=21" in k}
+    listing.upsert_listing(spark, path, first)  # an old batch merged again
+    assert {r.file_path: r.deliveries for r in listing.read_catalog(spark, path).collect()} == {
+        "click_log/2024/05/20/10/a.json": 2, "click_log/2024/05/21/00/b.json": 1}
 
 
 def test_folder_validation_places_and_kinds(spark):
