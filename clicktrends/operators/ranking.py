@@ -8,7 +8,8 @@ Scale notes:
 * ``top_k_dense`` filters a ``dense_rank`` window on ``rank <= k``. Spark
   plans this with a partial ``WindowGroupLimit`` before the shuffle, so each
   map task forwards only its own top-k rows per group; a hot group (one day
-  holding a third of the rows) never moves whole.
+  holding a third of the rows) never moves whole. Beyond k = 1000 Spark no
+  longer does so, and an overall ranking takes the next function's way.
 * ``dense_rank_all`` ranks every value without a global single-partition
   window: the distinct values are range-partitioned and sorted by Spark, then
   each partition's offset comes from the partition sizes (one row per
@@ -23,6 +24,10 @@ from pyspark.sql import functions as F
 from clicktrends.operators.joins import materialize
 
 
+# Largest k for which Spark trims the rows of a ranking before the shuffle.
+MAX_TRIMMED = 1000
+
+
 def group_totals(df: DataFrame, keys: str | list[str], measure: str = "total_clicks",
                  name: str = "total") -> DataFrame:
     """Sum a measure per key (partial aggregation happens before the shuffle)."""
@@ -38,6 +43,8 @@ def top_k_dense(df: DataFrame, value: str, k: int = 5, rank_name: str = "rank",
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    if k > MAX_TRIMMED and not partition_by:
+        return dense_rank_all(df, value, rank_name).where(F.col(rank_name) <= k)
     w = Window.orderBy(F.col(value).desc())
     if partition_by:
         w = Window.partitionBy(*partition_by).orderBy(F.col(value).desc())

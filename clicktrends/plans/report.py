@@ -30,7 +30,7 @@ def publisher_daily_totals(clean: DataFrame) -> DataFrame:
 
 def publisher_totals(clean: DataFrame) -> DataFrame:
     """All-time clicks per publisher, undated rows included."""
-    return group_totals(publisher_daily_totals(clean), "publisher_id", "total_clicks", "total")
+    return group_totals(clean, "publisher_id", "total_clicks", "total")
 
 
 def top_publishers_with_ties(clean: DataFrame, k: int = 5) -> DataFrame:
@@ -118,13 +118,20 @@ def daily_distinct_publishers(clean: DataFrame) -> DataFrame:
 
 
 def clean_partition_summary(history: DataFrame) -> DataFrame:
-    """Per day partition of a clean table (older layout): rows, files, publishers, clicks."""
-    day = F.to_date("date").alias("click_date")
-    return history.groupBy(day).agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.countDistinct("path", "actual_file").cast("bigint").alias("files"),
-        F.countDistinct("publisher_id").cast("bigint").alias("publishers"),
-        F.sum("total_clicks").cast("bigint").alias("clicks"))
+    """Per day partition of a clean table (older layout): rows, files, publishers, clicks.
+
+    Files and publishers are counted in two narrow scans; counting both in one
+    aggregate would multiply every row before the shuffle.
+    """
+    dated = history.withColumn("click_date", F.to_date("date"))
+    files = (dated.groupBy("click_date", "path", "actual_file")
+             .agg(F.count(F.lit(1)).alias("rows"), F.sum("total_clicks").alias("clicks"))
+             .groupBy("click_date").agg(F.sum("rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("files"),
+                                        F.sum("clicks").cast("bigint").alias("clicks")))
+    publishers = (dated.select(F.col("click_date").alias("day"), "publisher_id").distinct()
+                  .groupBy("day").agg(F.count(F.lit(1)).alias("publishers")))
+    return (files.join(publishers, files["click_date"].eqNullSafe(publishers["day"]))
+            .select("click_date", "rows", "files", "publishers", "clicks"))
 
 
 HISTORY_COLUMNS = ["publisher_id", "file_creation_date", "actual_file", "total_clicks", "path", "date"]

@@ -180,3 +180,9 @@ def test_keep_listed_literal_and_join_paths(spark):
     assert " IN (" in short._jdf.queryExecution().optimizedPlan().toString()
     long_list = keep_listed(df, "k", ids, max_literals=1)
     assert sorted(r.v for r in long_list.collect()) == [1, 5]
+
+
+def test_a_large_k_ranks_like_a_small_one(spark):
+    df = spark.range(3000).selectExpr("id", "id div 2 as v")
+    ranked = top_k_dense(df, "v", 1200)
+    assert ranked.count() == 2400 and ranked.where("rank != 1500 - v or rank > 1200").count() == 0
