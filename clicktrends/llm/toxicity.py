@@ -1,8 +1,10 @@
 """Toxicity scores from boosted trees over a few dense features of a text.
 
-Three disjoint parts of the labelled documents teach, in turn, a lexicon of
-word stems that mark toxic texts, the trees, and the calibration that turns
-their output into a probability. Scoring reads every text once.
+The labelled documents teach a lexicon of word stems that mark toxic texts, the
+trees, and the calibration that turns their output into a probability. Each
+step learns from what the one before says of documents it has not seen: the
+documents are dealt into folds, and each fold is judged by a lexicon and by
+trees learned from other folds. Scoring reads every text once.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,7 +21,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +36,8 @@ MIN_TOXIC_TEXTS = 3
 MIN_TOXIC_SHARE = 0.01
 MIN_RATIO = 8
 MAX_STEMS = 2_000
+# Parts of the labelled documents, an even number.
+FOLDS = 4
 # Letters of a stem; a word counts by its longest stem in the lexicon.
 STEM_LETTERS = (7, 6, 5, 4)
 # Words within this many places of "you" count as aimed at the reader.
@@ -88,29 +93,43 @@ def text_features(text: str | None, lexicon: Lexicon) -> list[float]:
             len(SHOUTED.findall(text)) / n, len(disguised) / n, found, math.log1p(len(words))]
 
 
-def learn_lexicon(labelled: DataFrame) -> Lexicon:
-    """Word stems used mostly in toxic texts, from rows of ``text`` and ``toxic``; at most 2,000."""
+def learn_lexicons(labelled: DataFrame) -> list[Lexicon]:
+    """For each fold, the stems used mostly in toxic texts of the other folds; last, those of all folds.
+
+    ``labelled`` has ``text``, ``toxic`` and ``fold``. A lexicon holds at most 2,000 stems.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words, texts = (Counter(), Counter()), Counter()
-            for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
+            counts: Counter = Counter()
+            for text, toxic, fold in zip(batch["text"], batch["toxic"], batch["fold"], strict=True):
                 own = Counter(w[:k] for w in WORD.findall((text or "").lower()) for k in STEM_LETTERS if k <= len(w) or k == 4)
-                words[toxic].update(own)
-                texts.update(own.keys() if toxic else ())
-            yield pd.DataFrame([(s, texts[s], words[1][s], words[0][s]) for s in words[0].keys() | words[1].keys()],
-                               columns=["stem", "texts", "toxic", "clean"])
-
-    counted = materialize(labelled.select("text", "toxic").mapInPandas(
-        count, "stem string, texts long, toxic long, clean long").groupBy("stem").agg(
-        *(F.sum(c).alias(c) for c in ("texts", "toxic", "clean"))))
-    toxic_texts = labelled.where("toxic = 1").count()
-    toxic_words, clean_words = (x or 0 for x in counted.agg(F.sum("toxic"), F.sum("clean")).first())
-    ratio = (F.col("toxic") + 0.5) / (F.col("clean") + 0.5) * ((clean_words + 1) / (toxic_words + 1))
-    least = max(MIN_TOXIC_TEXTS, MIN_TOXIC_SHARE * toxic_texts)
-    best = (counted.where((F.length("stem") > 2) & (F.col("texts") >= least) & (ratio >= MIN_RATIO))
-            .orderBy(F.desc("texts"), "stem").limit(MAX_STEMS).select("stem", F.log(ratio).alias("weight")))
-    return Lexicon({r["stem"]: r["weight"] for r in best.collect()})
+                for stem, n in own.items():
+                    counts[fold, stem, toxic] += n
+                    if toxic:
+                        counts[fold, stem, None] += 1
+            keys = {(fold, stem) for fold, stem, _ in counts}
+            yield pd.DataFrame([(*k, counts[*k, None], counts[*k, 1], counts[*k, 0]) for k in keys],
+                               columns=["fold", "stem", "texts", "toxic", "clean"])
+
+    # Every count goes into the sums of all lexicons that may learn from its fold.
+    left_out = F.explode(F.filter(F.array(*map(F.lit, range(FOLDS + 1))), lambda f: f != F.col("fold"))).alias("left_out")
+    counted = materialize(labelled.select("text", "toxic", "fold").mapInPandas(
+        count, "fold int, stem string, texts long, toxic long, clean long").select("*", left_out)
+        .groupBy("left_out", "stem").agg(*(F.sum(c).alias(c) for c in ("texts", "toxic", "clean"))))
+    toxic_texts = labelled.where("toxic = 1").select(left_out).groupBy("left_out").agg(F.count("*").alias("toxic_texts"))
+    totals = counted.groupBy("left_out").agg(((F.sum("clean") + 1) / (F.sum("toxic") + 1)).alias("clean_to_toxic"))
+    ratio = (F.col("toxic") + 0.5) / (F.col("clean") + 0.5) * F.col("clean_to_toxic")
+    least = F.greatest(F.lit(MIN_TOXIC_TEXTS), MIN_TOXIC_SHARE * F.col("toxic_texts"))
+    common = Window.partitionBy("left_out").orderBy(F.desc("texts"), "stem")
+    best = (counted.join(F.broadcast(totals), "left_out").join(F.broadcast(toxic_texts), "left_out")  # a row a lexicon
+            .where((F.length("stem") > 2) & (F.col("texts") >= least) & (ratio >= MIN_RATIO))
+            .withColumn("place", F.row_number().over(common)).where(F.col("place") <= MAX_STEMS)
+            .select("left_out", "stem", F.log(ratio).alias("weight")))
+    weights: list[dict[str, float]] = [{} for _ in range(FOLDS + 1)]
+    for row in best.collect():
+        weights[row["left_out"]][row["stem"]] = row["weight"]
+    return [Lexicon(w) for w in weights]
 
 
 def with_features(docs: DataFrame, lexicon: Lexicon, *kept: str) -> DataFrame:
@@ -162,18 +181,23 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     part = F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(1_000_000))
     drawn = known.where(part < int(1_000_000 * min(1.0, max_labelled / max(1, known.count()))))
     sample = materialize(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-                         .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(4))).repartition(16, "doc_id"))
-    lexicon = learn_lexicon(sample.where("part < 2"))
-    measured = materialize(with_features(sample, lexicon, "toxic", "part").withColumn("toxic", F.col("toxic").cast("double")))
-    sizes = {(r["part"] == 3, r["toxic"]): r["count"] for r in measured.where("part >= 2").groupBy("part", "toxic").count().collect()}
-    if len(sizes) < 4:
-        rate = sample.agg(F.avg("toxic")).first()[0] or 0.0
-        return ToxicityModel(lexicon, base_rate=rate)
-    trees = GBTClassifier(labelCol="toxic", maxDepth=3, maxIter=12, stepSize=0.3, seed=42).fit(
-        _assembled(measured.where("part = 2")).coalesce(2))
+                         .withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).cast("int")).repartition(16, "doc_id"))
+    half = F.col("fold") % 2
+    sizes = sample.groupBy(half, "toxic").count().count()
+    if sizes < 4:
+        return ToxicityModel(Lexicon({}), base_rate=sample.agg(F.avg("toxic")).first()[0] or 0.0)
+    lexicons = learn_lexicons(sample)
+    measured = materialize(reduce(DataFrame.union, (
+        with_features(sample.where(F.col("fold") == fold), lexicons[fold], "toxic", "fold") for fold in range(FOLDS)))
+        .withColumn("toxic", F.col("toxic").cast("double")).coalesce(2))
+    judged = [_margins(_fit_trees(measured.where(half != side)), measured.where(half == side)) for side in (0, 1)]
     calibration = IsotonicRegression(featuresCol="margin", labelCol="toxic", predictionCol="score").fit(
-        _margins(trees, measured.where("part = 3")).select("margin", "toxic").coalesce(1))
-    return ToxicityModel(lexicon, trees, calibration)
+        judged[0].union(judged[1]).select("margin", "toxic").coalesce(1))
+    return ToxicityModel(lexicons[-1], _fit_trees(measured), calibration)
+
+
+def _fit_trees(measured: DataFrame):
+    return GBTClassifier(labelCol="toxic", maxDepth=3, maxIter=12, stepSize=0.3, seed=42).fit(_assembled(measured))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
