@@ -22,7 +22,6 @@ BLOCK_CHARS = 65_536
 PERIOD = 10_000
 # Sources with a weight of their own; the others share one.
 MAX_SOURCES = 1_000
-BUCKETS = 256
 # Shares are raised to this power and rescaled, which lifts small sources.
 TEMPERATURE = 0.7
 
@@ -100,7 +99,7 @@ def mix_slots(docs: DataFrame, weights: dict[str | None, float] | None = None,
     other = len(streams) - 1
     streamed = (thin.join(F.broadcast(own), F.col("source").eqNullSafe(F.col("_source")), "left")
                 .select("doc_id", "source", "chars", F.coalesce("stream", F.lit(other)).alias("stream")))
-    placed = running_total(streamed, "stream", ["doc_id", "chars"], "chars", BUCKETS)
+    placed = running_total(streamed, "stream", ["doc_id", "chars"], "chars")
     block = F.floor(F.col("before") / F.lit(block_chars))
     turns = F.size("_slots")
     slot = F.floor(block / turns) * PERIOD + F.get("_slots", F.pmod(block, turns).cast("int"))

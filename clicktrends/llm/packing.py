@@ -22,8 +22,6 @@ from clicktrends.tables import load
 
 CAPACITY = 4096
 END_OF_TEXT = 2
-# Pieces of one length that one task may rank.
-RANKED_TOGETHER = 500_000
 
 PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
@@ -105,13 +103,12 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int,
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``start`` and ``length`` (1 to capacity).
 
-    ``pieces`` is read three times: pass a stored table. Sequences are filled
+    ``pieces`` is read four times: pass a stored table. Sequences are filled
     without gaps from offset 0. An empty table stays empty.
     """
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     slots = plan_sequences(histogram, capacity)
-    buckets = 1 + max(histogram.values(), default=0) // RANKED_TOGETHER
-    ranked = running_total(pieces.withColumn("_one", F.lit(1)), "length", ["doc_id", "start"], "_one", buckets)
+    ranked = running_total(pieces.withColumn("_one", F.lit(1)), "length", ["doc_id", "start"], "_one")
     plan = pieces.sparkSession.createDataFrame(
         slots, "_length long, _first long, _last long, _sequence long, offset long")
     # At most a few entries for each of the capacity's lengths, whatever the number of pieces.

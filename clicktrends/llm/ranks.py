@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Every group is dealt over this many tasks, and over more where one would get more rows than this.
+LEAST_BUCKETS = 256
+BUCKET_ROWS = 500_000
 
-def running_total(df: DataFrame, group: str, order: list[str], amount: str, buckets: int) -> DataFrame:
+
+def running_total(df: DataFrame, group: str, order: list[str], amount: str) -> DataFrame:
     """Add ``before``: the sum of ``amount`` over the group's earlier rows.
 
     Rows are ordered by a hash bucket of the ``order`` columns, then by those
     columns. Each bucket is summed on its own and then moved up by the totals
     of the buckets before it, so a group that holds a third of all rows is
-    still dealt over ``buckets`` tasks. ``df`` is read twice: pass a stored
+    still dealt over many tasks. ``df`` is read three times: pass a stored
     table. A NULL group is a group of its own.
     """
+    buckets = max(LEAST_BUCKETS, df.count() // BUCKET_ROWS)
     dealt = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
     inside = Window.partitionBy(group, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     across = Window.partitionBy("_group").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from clicktrends.llm import exact_search, mixing, packing
+from clicktrends.llm import exact_search, mixing, packing, ranks
 from clicktrends.llm.tokens import WordEncoder, vocabulary_path
 
 
@@ -108,7 +108,7 @@ def test_plan_places_every_rank_once_without_gaps():
 
 
 def test_packed_documents_hold_every_token_once(spark, monkeypatch):
-    monkeypatch.setattr(packing, "RANKED_TOGETHER", 4)
+    monkeypatch.setattr(ranks, "LEAST_BUCKETS", 4)  # several rows in each
     texts = ["one two three", None, "", "word " * 100, *["same text here"] * 20, *(f"a {'b ' * i}" for i in range(30))]
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, offset int")
     got = packing.pack_documents(docs, capacity=32).collect()
