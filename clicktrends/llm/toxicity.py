@@ -21,7 +21,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -112,22 +112,24 @@ def learn_lexicons(labelled: DataFrame) -> list[Lexicon]:
             yield pd.DataFrame([(*k, counts[*k, None], counts[*k, 1], counts[*k, 0]) for k in keys],
                                columns=["fold", "stem", "texts", "toxic", "clean"])
 
-    # Every count goes into the sums of all lexicons that may learn from its fold.
-    left_out = F.explode(F.filter(F.array(*map(F.lit, range(FOLDS + 1))), lambda f: f != F.col("fold"))).alias("left_out")
+    names, lexicons = ("texts", "toxic", "clean"), range(FOLDS + 1)
+    sums = [F.sum(F.when(F.col("fold") != left_out, F.col(c)).otherwise(0)).alias(f"{c}_{left_out}")
+            for left_out in lexicons for c in names]
     counted = materialize(labelled.select("text", "toxic", "fold").mapInPandas(
-        count, "fold int, stem string, texts long, toxic long, clean long").select("*", left_out)
-        .groupBy("left_out", "stem").agg(*(F.sum(c).alias(c) for c in ("texts", "toxic", "clean"))))
-    toxic_texts = labelled.where("toxic = 1").select(left_out).groupBy("left_out").agg(F.count("*").alias("toxic_texts"))
-    totals = counted.groupBy("left_out").agg(((F.sum("clean") + 1) / (F.sum("toxic") + 1)).alias("clean_to_toxic"))
-    ratio = (F.col("toxic") + 0.5) / (F.col("clean") + 0.5) * F.col("clean_to_toxic")
-    least = F.greatest(F.lit(MIN_TOXIC_TEXTS), MIN_TOXIC_SHARE * F.col("toxic_texts"))
-    common = Window.partitionBy("left_out").orderBy(F.desc("texts"), "stem")
-    best = (counted.join(F.broadcast(totals), "left_out").join(F.broadcast(toxic_texts), "left_out")  # a row a lexicon
-            .where((F.length("stem") > 2) & (F.col("texts") >= least) & (ratio >= MIN_RATIO))
-            .withColumn("place", F.row_number().over(common)).where(F.col("place") <= MAX_STEMS)
-            .select("left_out", "stem", F.log(ratio).alias("weight")))
-    weights: list[dict[str, float]] = [{} for _ in range(FOLDS + 1)]
-    for row in best.collect():
+        count, "fold int, stem string, texts long, toxic long, clean long").groupBy("stem").agg(*sums))
+    words = counted.agg(*(F.sum(c).alias(c) for c in counted.columns[1:])).first()
+    toxic_texts = {r["fold"]: r["count"] for r in labelled.where("toxic = 1").groupBy("fold").count().collect()}
+
+    def best(left_out: int) -> DataFrame:
+        texts, toxic, clean = (f"{c}_{left_out}" for c in names)
+        ratio = (F.col(toxic) + 0.5) / (F.col(clean) + 0.5) * (((words[clean] or 0) + 1) / ((words[toxic] or 0) + 1))
+        least = max(MIN_TOXIC_TEXTS, MIN_TOXIC_SHARE * sum(n for fold, n in toxic_texts.items() if fold != left_out))
+        return (counted.where((F.length("stem") > 2) & (F.col(texts) >= least) & (ratio >= MIN_RATIO))
+                .orderBy(F.desc(texts), "stem").limit(MAX_STEMS)
+                .select(F.lit(left_out).alias("left_out"), "stem", F.log(ratio).alias("weight")))
+
+    weights: list[dict[str, float]] = [{} for _ in lexicons]
+    for row in reduce(DataFrame.union, map(best, lexicons)).collect():
         weights[row["left_out"]][row["stem"]] = row["weight"]
     return [Lexicon(w) for w in weights]
 
