@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from clicktrends.llm.ranks import running_total
 from clicktrends.llm.tokens import vocabulary_path, word_encoder
 from clicktrends.operators.joins import materialize
+from clicktrends.session import new_run_dir
 from clicktrends.tables import load
 
 CAPACITY = 4096
@@ -119,16 +120,23 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids.
+    """The packed training sequences, one row for each piece of a document.
 
-    One row a piece: ``doc_id, start, length, ids_crc32, doc_tokens,
-    sequence_id, offset``. See :func:`token_pieces` for odd rows.
+    ``doc_id, start, length, doc_tokens, sequence_id, offset, ids``: a sequence
+    is the ``ids`` of its rows, joined by ``offset``. See :func:`token_pieces`
+    for the form of ``ids`` and for odd rows.
     """
-    pieces = token_pieces(docs, vocabulary or vocabulary_path(), capacity)
-    thin = materialize(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
-    return pack_pieces(thin, capacity)
+    spark = docs.sparkSession
+    path = new_run_dir(spark, "pieces")  # Parquet, so that planning does not read the ids
+    (token_pieces(docs, vocabulary or vocabulary_path(), capacity)
+     .withColumn("_piece", F.monotonically_increasing_id()).write.parquet(path))
+    stored = spark.read.parquet(path)
+    placed = pack_pieces(stored.drop("ids"), capacity)
+    return placed.join(stored.select("_piece", "ids"), "_piece").drop("_piece")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of at most 4096 tokens."""
-    return pack_documents(load(spark, folder, "documents"))
+    """Where all documents' pieces lie in sequences of at most 4096 tokens, with a checksum of their ids."""
+    pieces = token_pieces(load(spark, folder, "documents"), vocabulary_path())
+    thin = materialize(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return pack_pieces(thin)

@@ -123,10 +123,21 @@ def test_packed_documents_hold_every_token_once(spark, monkeypatch):
         at = 0
         for r in sorted(by_doc[i], key=lambda r: r["start"]):
             assert r["start"] == at and r["doc_tokens"] == len(ids)
-            assert r["ids_crc32"] == zlib.crc32(ids[at:at + r["length"]].tobytes())
+            assert r["ids"] == ids[at:at + r["length"]].tobytes()
             at += r["length"]
         assert at == len(ids)
     for pieces in sequences.values():
         starts = np.cumsum([0, *(n for _, n in sorted(pieces))])
         assert [at for at, _ in sorted(pieces)] == starts[:-1].tolist() and starts[-1] <= 32
     assert packing.pack_documents(docs.limit(0)).count() == 0
+
+
+def test_checksums_of_packed_documents(spark, tmp_path):
+    texts = ["one two three", None, "word " * 5000]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    encoder = WordEncoder(vocabulary_path())
+    got = packing.packed_documents(spark, str(tmp_path)).collect()
+    assert len(got) == 4
+    for r in got:
+        ids = encoder.encode(texts[r["doc_id"]]) + np.array([2], "<u4").tobytes()
+        assert r["ids_crc32"] == zlib.crc32(ids[4 * r["start"]:4 * (r["start"] + r["length"])])
