@@ -108,14 +108,17 @@ def mix_slots(docs: DataFrame, weights: dict[str | None, float] | None = None,
             .withColumn("on_target", F.col("slot") < runs_out))
 
 
-def in_mix_order(docs: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:
+def in_mix_order(docs: DataFrame, weights: dict[str | None, float] | None = None, slot: str | None = None) -> DataFrame:
     """All documents, sorted so that reading them in order gives the target mix.
 
-    Rows without a doc_id come last; rows that repeat one stay together.
+    Rows without a doc_id come last; rows that repeat one stay together. With
+    ``slot``, a column of that name tells each document's place, NULL without a doc_id.
     """
     place = mix_slots(docs, weights).groupBy("doc_id").agg(F.min("slot").alias("_slot"))
     placed = docs.alias("d").join(place.alias("p"), "doc_id", "left")
-    return placed.orderBy(F.col("p._slot").asc_nulls_last(), F.col("d.doc_id")).select(*(F.col(f"d.`{c}`") for c in docs.columns))
+    told = [F.col("p._slot").alias(slot)] if slot else []
+    return placed.orderBy(F.col("p._slot").asc_nulls_last(), F.col("d.doc_id")).select(
+        *(F.col(f"d.`{c}`") for c in docs.columns if c != slot), *told)
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,13 +29,13 @@ def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in an order that interleaves their sources by target weights."""
-    return in_mix_order(docs)
+    """Give every document a slot in an order that interleaves the sources by target weights."""
+    return in_mix_order(docs, slot="slot")
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut and pack the documents' tokens into training sequences."""
-    return pack_documents(docs)
+    """Cut and pack the documents' tokens into training sequences that follow the mix."""
+    return pack_documents(docs, slot="slot")
 
 
 STAGES = [("toxicity", toxicity), ("near_duplicates", near_duplicates), ("secrets", secrets),

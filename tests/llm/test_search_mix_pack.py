@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from clicktrends.llm import exact_search, mixing, packing, ranks
 from clicktrends.llm.tokens import WordEncoder, vocabulary_path
 
@@ -141,3 +142,23 @@ def test_checksums_of_packed_documents(spark, tmp_path):
     for r in got:
         ids = encoder.encode(texts[r["doc_id"]]) + np.array([2], "<u4").tobytes()
         assert r["ids_crc32"] == zlib.crc32(ids[4 * r["start"]:4 * (r["start"] + r["length"])])
+
+
+def test_sequences_follow_the_mix(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SLOT_STEP", 1)
+    monkeypatch.setattr(packing, "STRETCH_SEQUENCES", 1)
+    text = "word " * (mixing.BLOCK_CHARS // 5) + "w"  # a little more than a block
+    rows = [(i, "large" if i < 20 else "small", text) for i in range(26)] + [(None, "small", "lost"), (40, "small", None)]
+    mixed = corpus_pipeline.source_mix(spark, spark.createDataFrame(rows, "doc_id long, source string, text string"), "")
+    slots = {r["doc_id"]: r["slot"] for r in mixed.collect()}
+    got = corpus_pipeline.packing(spark, mixed, "").collect()
+    assert {r["doc_id"] for r in got} == set(slots)
+    assert sum(r["length"] for r in got) == sum({r["doc_id"]: r["doc_tokens"] for r in got}.values())
+    sequences = defaultdict(set)
+    for r in got:
+        sequences[r["doc_id"]].add(r["sequence_id"])
+    whole = sorted(range(26), key=slots.get)
+    for first, second in zip(whole, whole[1:], strict=False):
+        assert max(sequences[first]) < min(sequences[second])
+    assert set.union(*sequences.values()) == set(range(max(map(max, sequences.values())) + 1))
+    assert sum(i >= 20 for i in whole[:12]) in (3, 4, 5)  # the small source's weight is 0.3
