@@ -74,11 +74,10 @@ class Tree:
                 continue
             ids, points = self.leaf[node]
             scores = points @ query
-            good = np.flatnonzero(scores >= max(kth, best[0][0] if len(best) == k else -np.inf))
-            for i in good[np.argsort(-scores[good], kind="stable")[:k + 1]]:
-                if ids[i] != own_id:
-                    hit = (scores[i], -ids[i])
-                    heapq.heappush(best, hit) if len(best) < k else heapq.heappushpop(best, hit)
+            good = np.flatnonzero((scores >= max(kth, best[0][0] if len(best) == k else -np.inf)) & (ids != own_id))
+            for i in good[np.argsort(-scores[good], kind="stable")[:k]]:
+                hit = (scores[i], -ids[i])
+                heapq.heappush(best, hit) if len(best) < k else heapq.heappushpop(best, hit)
         return best
 
 
@@ -105,13 +104,13 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     Both tables have ``vec_id`` and ``embedding``. A component x counts as
     floor(1024 x), the score is the inner product of these integers (exact
     below 2^53), ties go to the smaller vec_id, and a query never finds its own
-    vec_id. Vectors that are NULL or empty or hold NULL or non-finite components take no
+    vec_id. Equal rows count once in either table. Vectors that are NULL or empty or hold NULL or non-finite components take no
     part; vectors of different lengths do not meet. With fewer than k others,
     all are returned; no queries or no vectors give an empty result.
     """
     def part(df: DataFrame) -> DataFrame:
         return materialize(df.select(F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("size"))
-                           .where(finite("embedding") & F.col("vec_id").isNotNull()))
+                           .where(finite("embedding") & F.col("vec_id").isNotNull()).distinct())
 
     rows, asked = part(vectors), part(queries).toDF("vec_id", "embedding", "size")
     shards = 1 + rows.count() // SHARD_ROWS

@@ -42,6 +42,21 @@ def test_top_k_matches_sorting_all_scores(spark, monkeypatch, shard_rows):
     assert exact_search.exact_top_k(df.where("vec_id < 0"), df).count() == 0
 
 
+def test_repeated_rows_take_no_neighbours_place(spark):
+    draw = np.random.default_rng(11)
+    rows = [(i, [float(x) for x in draw.standard_normal(4)]) for i in range(40)]
+    df = spark.createDataFrame(rows * 2, "vec_id long, embedding array<float>")
+    got = exact_search.exact_top_k(df, df.where("vec_id in (3, 8)"), k=10).collect()
+    assert len(got) == 20 and {tuple(r) for r in got} == best_by_sorting(rows, [3, 8], 10)
+
+
+def test_rows_with_the_querys_id_hide_no_others():
+    tree = exact_search.Tree(np.array([7] * 15 + list(range(20, 30))), np.array([[9.0]] * 15 + [[1.0]] * 10))
+    query = np.array([1.0])
+    got = tree.search(query, 7, tree.bounds(query[None])[0], 10, -np.inf)
+    assert sorted(-i for _, i in got) == list(range(20, 30))
+
+
 @pytest.mark.parametrize("weights", [[1], [5, 3, 2], [0.5, *[0.01] * 50], [100, 1, 1, 7.5]])
 def test_schedule_stays_within_a_block_of_the_weights(weights):
     shares = mixing.period_shares(weights, 1000)
