@@ -38,6 +38,7 @@ from clicktrends.sources.records import (
     PLACES,
     add_file_lineage,
     has_top_field,
+    landing_folders,
     scan_click_files,
     variant_text,
 )
@@ -176,14 +177,17 @@ def load_validated_tree(spark: SparkSession, source: str, clean_path: str, refus
     """Load a landing tree day by day, refusing every day that has a folder without a needed field.
 
     A day is the folder above the hour folders. All days are judged before
-    anything is written, in one scan of the tree. Refused days go to their own
+    anything is written, in one scan of the tree; a folder whose files hold no
+    record at all lacks every field. Refused days go to their own
     table with the folders and fields that are missing; the rows of the other
     days make up the clean table.
     """
     counts = file_id_counts(spark, source)
-    has = [F.coalesce(F.max(F.array_max(F.array(*columns))), F.lit(False)).alias(name) for name, columns in NEEDED_FIELDS.items()]
-    lacking = F.filter(F.array(*[F.when(~F.col(name), F.lit(name)) for name in NEEDED_FIELDS]), lambda name: name.isNotNull())
-    refused = materialize(counts.groupBy("folder").agg(*has).select(
+    has = [F.max(F.array_max(F.array(*columns))).alias(name) for name, columns in NEEDED_FIELDS.items()]
+    folders = landing_folders(spark, source).join(counts.groupBy("folder").agg(*has), "folder", "left")
+    lacking = F.filter(F.array(*[F.when(~F.coalesce(name, F.lit(False)), F.lit(name)) for name in NEEDED_FIELDS]),
+                       lambda name: name.isNotNull())
+    refused = materialize(folders.select(
         folder_of("folder").alias("day_path"), F.col("folder").alias(FOLDER_COLUMN), lacking.alias("missing_fields"))
         .where(F.size("missing_fields") > 0))
     refused.write.mode("overwrite").parquet(refused_path)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrends import tables
-from clicktrends.plans import incremental, landing, listing, report, single_clicks, trend
+from clicktrends.plans import incremental, landing, listing, report, single_clicks, trend, wide_table
 from clicktrends.functions.files import epoch_micros
 from clicktrends.plans.jobs import export_report
 from clicktrends.session import new_run_dir
@@ -306,3 +306,18 @@ def landing_object_catalog(spark: SparkSession, folder: str, batches: int = 4) -
             cond = cond & (arrival < F.lit(hi))
         listing.upsert_listing(spark, path, rows.where(cond))
     return listing.read_catalog(spark, path).select(*listing.CATALOG_COLUMNS)
+
+
+# ---- both months ------------------------------------------------------------
+
+
+def all_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing lines of both months."""
+    return tables.landing_lines(spark, folder).unionByName(tables.june_lines(spark, folder))
+
+
+def wide_click_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Both months in one table with every field found in the records; its figures per folder and column."""
+    out = new_run_dir(spark, "wide-clicks")
+    wide_table.write_wide_table(all_lines(spark, folder), out)
+    return wide_table.wide_table_figures(spark, out)

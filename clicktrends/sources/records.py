@@ -261,6 +261,12 @@ def read_lines(spark: SparkSession, root: str | list[str], relative_root: str |
     return add_file_lineage(raw, root, relative_root=relative_root) if lineage else raw
 
 
+def landing_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Every ``folder`` under ``root`` with a file of at least one byte; no file's content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return add_file_lineage(files.select(F.col("_metadata.file_path").alias("file_uri")), root).select("folder").distinct()
+
+
 def number_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_no`` (1-based, per file) to :func:`read_lines` output.
 

@@ -279,13 +279,31 @@ def test_tree_load_refuses_days_without_a_needed_field(spark):
     tree = {"2024/05/" + path: lines for path, lines in TREE.items()} | {
         "2024/06/20/10/a.json": ['{"publisher_id":"VA-606","ip_geo":null,"query":null}'],
         "2024/06/20/11/b.json": ['{"publisher_id":"VA-606","ip_geo":{"query":1}}', '{"query":{}} {"query":{}}'],
-        "2024/06/21/00/c.json": ['{"publisher_id":null,"ip_geo":null,"query":null}']}
+        "2024/06/21/00/c.json": ['{"publisher_id":null,"ip_geo":null,"query":null}'],
+        "2024/06/22/00/d.json": ['{"publisher_id":null,"ip_geo":null,"query":null}'], "2024/06/22/01/blank.json": [" "]}
     out, refused = new_dir(), new_dir()
     load_validated_tree(spark, write_tree(tree), out, refused)
-    assert rows(spark.read.parquet(refused)) == [("2024/06/20", "2024/06/20/11", ["query"])]
+    every = ["ip_geo", "query", "publisher_id"]
+    assert rows(spark.read.parquet(refused)) == [("2024/06/20", "2024/06/20/11", ["query"]), ("2024/06/22", "2024/06/22/01", every)]
     got = {(r.folder_path, r.publisher_id): r.total_clicks for r in read_clean(spark, out, with_folder=True).collect()}
     assert got[("2024/06/21/00", "null")] == 1 and got[("2024/05/20/10", "va-101")] == 2
-    assert not [key for key in got if key[0].startswith("2024/06/20")]
+    assert not [key for key in got if key[0].startswith(("2024/06/20", "2024/06/22"))]
+
+
+def test_union_keeps_months_apart_and_malformed_lines_empty(spark):
+    # Made-up records: May has its ids in query, June at the top level of the same day and hour.
+    root = write_tree({"2024/05/20/10/a.json": ['{"click_id":1,"query":{"publisher_id":"va-101"}}', '{"click_id":2} {}'],
+                       "2024/06/20/10/b.json": ['{"click_id":3,"publisher_id":417,"query":{"country":"se"}}']})
+    assert rows(landing_files.union_drifted_folders(spark, root)) == [
+        ("2024/05/20/10/a.json", 1, "va-101", None, 1), ("2024/05/20/10/a.json", 2, None, None, None),
+        ("2024/06/20/10/b.json", 1, "417", "se", 3)]
+
+
+def test_scan_of_a_mounted_prefix(spark):
+    mount = {"fs.viewfs.mounttable.bucket.link./clicks": f"file://{write_tree(TREE)}"}
+    found = landing_files.scan_landing_objects(spark, "viewfs://bucket/clicks", mount).collect()
+    assert {r.file_path: (r.lines, r.records) for r in found}["20/23/b-2024-05-20-23-59-59.json"] == (3, 2)
+    assert {r.file_path for r in found} == set(TREE)
 
 
 def test_incremental_equals_full_ingest_when_a_folder_changes_place(spark):
