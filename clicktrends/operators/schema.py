@@ -17,7 +17,8 @@ def _flag(place: str, name: str) -> str:
     return f"_has__{place}__{name}"
 
 
-def _value(place: str, name: str) -> str:
+def value_name(place: str, name: str) -> str:
+    """The column that holds a field's value in one place until the folder's place is chosen."""
     return f"_val__{place}__{name}"
 
 
@@ -32,7 +33,7 @@ def place_values(fields: dict[str, tuple[str, ...]], to_value) -> list[Column]:
         for place in places:
             c = place_column(place, name)
             cols.append(present(c).alias(_flag(place, name)))
-            cols.append(to_value(c).alias(_value(place, name)))
+            cols.append(to_value(c).alias(value_name(place, name)))
     return cols
 
 
@@ -59,7 +60,7 @@ def resolve_places(df: DataFrame, flags: DataFrame, group: str | list[str],
         chosen = None
         for place in places:
             hit = F.coalesce(F.col(_flag(place, name)), F.lit(False))
-            value = F.col(_value(place, name))
+            value = F.col(value_name(place, name))
             chosen = F.when(hit, value) if chosen is None else chosen.when(hit, value)
         out.append(chosen.alias(name))
     helper = [c for c in joined.columns if c.startswith("_has__") or c.startswith("_val__")]

@@ -66,3 +66,21 @@ def gaussian_smooth(df: DataFrame, key: str | list[str], order: str, value: str,
     if integer_output:
         total = F.floor(F.round(total, 9)).cast("bigint")
     return staged.withColumn(out, total).drop("_i", "_n", "_near")
+
+
+def smooth_sparse(df: DataFrame, at: str, value: str, sigma: float = 1.0, truncate: float = 4.0,
+                  out: str = "smoothed") -> DataFrame:
+    """Smooth a series on a regular grid of whole numbers ``at``, where positions without a row are zero.
+
+    Every value is spread over its neighbours with the kernel's weights and the
+    shares are added up by position. No task needs a stretch of the series, so
+    it may be of any length. The result has ``at``, ``value`` and ``out`` for
+    every position within reach of a row.
+    """
+    weights = gaussian_weights(sigma, truncate)
+    radius = (len(weights) - 1) // 2
+    shares = F.array(*[F.struct((F.col(at) + j).alias("to"), (F.lit(w) * F.col(value)).alias("share"),
+                                (F.col(value) if j == 0 else F.lit(0)).cast("double").alias("own"))
+                       for j, w in zip(range(-radius, radius + 1), weights, strict=True)])
+    return (df.select(F.explode(shares).alias("s")).groupBy(F.col("s.to").alias(at))
+            .agg(F.sum("s.own").cast(df.schema[value].dataType).alias(value), F.sum("s.share").alias(out)))

@@ -9,12 +9,13 @@ delivery (greatest ``arrived_at``, then greatest ``etag``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicktrends.functions.files import file_name_of, file_time, minutes_between, source_dir_of
+from clicktrends.functions.files import day_of, file_name_of, file_time, minutes_between, source_dir_of
 from clicktrends.operators.joins import materialize
+from clicktrends.sources.records import is_blank
 
 CATALOG_COLUMNS = ["file_path", "first_arrival", "last_arrival", "size_bytes", "etag", "deliveries"]
 
@@ -133,3 +134,23 @@ def landing_delivery_audit(lines: DataFrame, listing: DataFrame) -> DataFrame:
     return (listed.join(landed, "file_path", "full")
             .select("file_path", "listed_bytes", F.coalesce("landed_bytes", F.lit(0).cast("bigint")).alias("landed_bytes"))
             .withColumn("status", status))
+
+
+def day_completeness(lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per file day and day of waiting: clicks that became known then, all known by then, and their share.
+
+    An object's clicks become known with its first delivery. Objects that are
+    undated or not listed are left out.
+    """
+    clicks = lines.where(~is_blank("line")).groupBy("file_path").agg(F.count(F.lit(1)).alias("clicks"))
+    first = listing.groupBy("file_path").agg(F.min("arrived_at").alias("arrived_at"))
+    day = day_of(file_time(file_name_of("file_path")))
+    known = (clicks.join(first, "file_path").select(day.alias("click_date"), "arrived_at", "clicks")
+             .where(F.col("click_date").isNotNull() & F.col("arrived_at").isNotNull())
+             .groupBy("click_date", F.date_diff(day_of("arrived_at"), "click_date").alias("days_after"))
+             .agg(F.sum("clicks").cast("bigint").alias("new_clicks")))
+    # A day has one row for each day on which files of it arrived.
+    of_day = Window.partitionBy("click_date")
+    so_far = F.sum("new_clicks").over(of_day.orderBy("days_after"))
+    return known.select("click_date", "days_after", "new_clicks", so_far.cast("bigint").alias("known_clicks"),
+                        (so_far / F.sum("new_clicks").over(of_day)).alias("known_share"))

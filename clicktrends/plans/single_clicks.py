@@ -19,7 +19,7 @@ from clicktrends.plans.landing import folder_places, in_all_places, record_time
 from clicktrends.sources.records import PLACES, parse_lines, variant_text
 
 
-def _once_per_click(sent: DataFrame) -> DataFrame:
+def once_per_click(sent: DataFrame) -> DataFrame:
     """The first line of every ``click_id``, with ``sent``: how many lines carry it."""
     others = [c for c in sent.columns if c not in ("click_id", "file_path", "line_no")]
     first = F.min(F.struct("file_path", "line_no", *others)).alias("first")
@@ -38,7 +38,7 @@ def campaign_daily_bill(lines: DataFrame) -> DataFrame:
     recs = parse_lines(lines, schema=in_all_places(dict.fromkeys(fields, "BIGINT"), "click_id BIGINT, "), lineage=False)
     sent = recs.where(F.col("click_id").isNotNull()).select(
         "click_id", "file_path", "line_no", *place_values(fields, lambda value: value))
-    once = _once_per_click(sent).withColumn("folder", folder_of("file_path"))
+    once = once_per_click(sent).withColumn("folder", folder_of("file_path"))
     billed = resolve_places(once, folder_places(lines, list(fields)), "folder", fields)
     return (billed.groupBy(day_of(file_time(file_name_of("file_path"))).alias("click_date"), "campaign_id")
             .agg(F.count(F.lit(1)).alias("clicks"),
@@ -61,7 +61,7 @@ def session_click_bursts(lines: DataFrame, min_clicks: int = 10, seconds: int =
     sent = (recs.select("click_id", "file_path", "line_no", F.when(is_text, variant_text("session")).alias("session"),
                         record_time("ts").alias("ts"), *place_values(ids, lambda value: cut_long_id(variant_text(value))))
             .where(F.col("click_id").isNotNull() & F.col("session").isNotNull() & F.col("ts").isNotNull()))
-    once = _once_per_click(sent).withColumn("folder", folder_of("file_path"))
+    once = once_per_click(sent).withColumn("folder", folder_of("file_path"))
     placed = resolve_places(once, folder_places(lines, list(ids)), "folder", ids)
 
     group = ["publisher_id", "click_date", "session"]

@@ -14,7 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrends import tables
-from clicktrends.plans import incremental, landing, listing, report, single_clicks, trend, wide_table
+from clicktrends.plans import (
+    click_rate,
+    click_store,
+    day_ranges,
+    incremental,
+    landing,
+    listing,
+    reach,
+    recovery,
+    report,
+    single_clicks,
+    trend,
+    wide_table,
+)
 from clicktrends.functions.files import epoch_micros
 from clicktrends.plans.jobs import export_report
 from clicktrends.session import new_run_dir
@@ -321,3 +334,41 @@ def wide_click_table(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "wide-clicks")
     wide_table.write_wide_table(all_lines(spark, folder), out)
     return wide_table.wide_table_figures(spark, out)
+
+
+def top_publishers_any_range(spark: SparkSession, folder: str) -> DataFrame:
+    """The top five publishers of every range of days, from stored running totals."""
+    out = new_run_dir(spark, "running-totals")
+    day_ranges.write_running_totals(tables.clean_history_table(spark, folder), out)
+    return day_ranges.top_in_all_ranges(spark, out, k=5)
+
+
+def session_reach_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated June sessions per publisher and day, week and month, from stored daily sketches."""
+    out = new_run_dir(spark, "session-sketches")
+    reach.write_session_sketches(tables.june_lines(spark, folder), out)
+    return reach.session_reach(spark, out)
+
+
+def recover_broken_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """The clicks of both months' broken lines, with all fields that were complete before the break."""
+    return recovery.recovered_clicks(all_lines(spark, folder))
+
+
+def fraud_watch_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Every click line of both months from a publisher on the fraud watch list, from a store searched by publisher."""
+    out = new_run_dir(spark, "click-store")
+    click_store.write_click_store(all_lines(spark, folder), out)
+    return click_store.evidence(spark, out, tables.watched_publishers(spark, folder), "fraud_watch")
+
+
+def peak_click_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest minute of each day, from the stored click rate of both months."""
+    out = new_run_dir(spark, "click-rate")
+    click_rate.write_click_rate(all_lines(spark, folder), out)
+    return click_rate.daily_peaks(spark, out)
+
+
+def day_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each day's clicks was known after each day of waiting."""
+    return listing.day_completeness(tables.landing_lines(spark, folder), tables.landing_files(spark, folder))
