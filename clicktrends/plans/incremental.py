@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -249,20 +250,32 @@ def prepare_repair(spark: SparkSession, clean_path: str) -> str | None:
     rows = read_clean(spark, clean_path, with_folder=True)
     doubled = rows.groupBy(*rows.columns).count().where(F.col("count") > 1).select("click_date").distinct()
     days = [r[0] for r in doubled.collect()]
-    if not days:
-        return None
+    return store_repair(spark, clean_path, rows.where(_in_days(days)).distinct()) if days else None
+
+
+def store_repair(spark: SparkSession, clean_path: str, rows: DataFrame) -> str:
+    """Store the new rows of whole days beside the table; returns the repair's name."""
     repair = f"repair-{uuid.uuid4().hex[:12]}"
-    write_clean(rows.where(_in_days(days)).distinct(), f"{clean_path}/{REPAIR_DIR}/{repair}", "overwrite")
+    write_clean(rows, f"{clean_path}/{REPAIR_DIR}/{repair}", "overwrite")
     _note_repair(spark, clean_path, repair, "ready")
     return repair
 
 
-def apply_repair(spark: SparkSession, clean_path: str, repair: str) -> None:
+def apply_repair(spark: SparkSession, clean_path: str, repair: str,
+                 replace: Callable[[DataFrame, str], None] = replace_days) -> None:
     """Put the stored days in place of the table's; doing so again gives the same table."""
-    replace_days(read_clean(spark, f"{clean_path}/{REPAIR_DIR}/{repair}", with_folder=True), clean_path)
+    replace(read_clean(spark, f"{clean_path}/{REPAIR_DIR}/{repair}", with_folder=True), clean_path)
     _note_repair(spark, clean_path, repair, "done")
 
 
+def finish_repairs(spark: SparkSession, clean_path: str) -> int:
+    """Carry out repairs that were stopped after their days had been stored; returns how many."""
+    stopped = [name for name, states in _repairs(spark, clean_path).items() if "done" not in states]
+    for repair in stopped:
+        apply_repair(spark, clean_path, repair)
+    return len(stopped)
+
+
 def repair_doubled_loads(spark: SparkSession, clean_path: str) -> int:
     """Keep one of all rows that are equal in every column; returns how many repairs were applied.
 
@@ -274,10 +287,8 @@ def repair_doubled_loads(spark: SparkSession, clean_path: str) -> int:
     clean_path = clean_path.rstrip("/")
     if ingest_log(spark, clean_path) is not None:
         return 0
-    stopped = [name for name, states in _repairs(spark, clean_path).items() if "done" not in states]
-    for repair in stopped:
-        apply_repair(spark, clean_path, repair)
+    stopped = finish_repairs(spark, clean_path)
     repair = prepare_repair(spark, clean_path)
     if repair:
         apply_repair(spark, clean_path, repair)
-    return len(stopped) + (repair is not None)
+    return stopped + (repair is not None)

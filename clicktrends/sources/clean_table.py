@@ -127,13 +127,17 @@ def write_clean(df: DataFrame, path: str, mode: str = "append") -> None:
     _for_write(df).write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str) -> None:
+    """Replace the day partitions that ``df`` has rows for, with the files as ``df`` is laid out."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COLUMN).parquet(path))
+
+
 def replace_days(df: DataFrame, path: str, days: list | None = None) -> None:
     """Replace the day partitions that ``df`` has rows for, and empty the others among ``days``.
 
     Uses dynamic partition overwrite: other days' files are left byte for byte.
     """
-    (_for_write(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN).parquet(path))
+    replace_partitions(_for_write(df), path)
     left = {r[0] for r in df.select(PARTITION_COLUMN).distinct().collect()} if days else set()
     for day in set(days or []) - left:
         name = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
