@@ -9,10 +9,12 @@ import numpy as np
 from tokenizers import Tokenizer
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-# Words remembered by a worker (about 200 bytes each) before it starts afresh.
-MAX_WORDS = 500_000
+# Words remembered by a worker (about 200 bytes each).
+MAX_WORDS = 1_000_000
 MAX_WORD_BYTES = 64
-STOPS = (b".", b",")
+MAX_SIGNS = 10_000
+# Signs that form tokens of their own where they follow a letter or digit at a word's end.
+SIGNS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 # A sign that hardly any text holds, and that is one token of its own.
 MARK = "\x01"
 
@@ -34,7 +36,8 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[bytes, bytes] = {}
-        self._stops = {s: self._ids([s.decode()])[0] for s in STOPS}
+        self._earlier: dict[bytes, bytes] = {}
+        self._signs: dict[bytes, bytes] = {}
         self._mark = self._tokenizer.encode(MARK, add_special_tokens=False).ids
 
     def encode(self, text: str | None) -> bytes:
@@ -46,10 +49,13 @@ class WordEncoder:
         new = set(words).difference(self._known)
         added = set()
         if new:
-            if len(self._known) > MAX_WORDS:
-                self._known.clear()
+            if len(self._known) > MAX_WORDS // 2:
+                # The words before these are given up; those that come up again are taken over.
+                self._earlier, self._known = self._known, {}
                 new = set(words)
-            added = self._learn(new)
+            again = new & self._earlier.keys()
+            self._known.update((w, self._earlier[w]) for w in again)
+            added = self._learn(new - again)
         ids = b"".join(map(self._known.__getitem__, words))
         for word in added:
             if len(word) > MAX_WORD_BYTES:
@@ -60,13 +66,25 @@ class WordEncoder:
         return [len(self.encode(t)) // 4 for t in texts]
 
     def _learn(self, words: set[bytes]) -> set[bytes]:
-        """Add the ids of words and return all words added; a full stop or comma after a letter is a token of its own."""
-        ended = {w for w in words if w[-1:] in STOPS and w[:-1].decode()[-1:].isalpha()}
-        whole = [w for w in {*words - ended, *(w[:-1] for w in ended)} if w not in self._known]
-        found = dict(zip(whole, self._word_ids(whole), strict=True)) if whole else {}
+        """Add the ids of words and return all words added; signs at a word's end are encoded apart from it."""
+        ended, whole = [], set()
+        for word in words:
+            core = word.rstrip(SIGNS)
+            if len(core) < len(word) and core and core[-4:].decode(errors="ignore")[-1:].isalnum():
+                ended.append((word, core))
+                if core not in self._known:
+                    whole.add(core)
+            else:
+                whole.add(word)
+        found = dict(zip(whole, self._word_ids(list(whole)), strict=True)) if whole else {}
         self._known.update(found)
-        for word in ended:
-            self._known[word] = self._known[word[:-1]] + self._stops[word[-1:]]
+        for word, core in ended:
+            signs = word[len(core):]
+            if signs not in self._signs:
+                if len(self._signs) > MAX_SIGNS:
+                    self._signs.clear()
+                self._signs[signs] = self._ids([signs.decode()])[0]
+            self._known[word] = self._known[core] + self._signs[signs]
         return words | found.keys()
 
     def _word_ids(self, words: list[bytes]) -> list[bytes]:
