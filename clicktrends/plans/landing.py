@@ -30,6 +30,7 @@ from clicktrends.operators.schema import place_flags, place_values, resolve_plac
 from clicktrends.operators.sketches import hash_sample
 from clicktrends.plans.ingest import clean_rows, resolved_id_counts
 from clicktrends.sources.clean_table import CLEAN_COLUMNS
+from clicktrends.sources.inference import record_variant
 from clicktrends.sources.records import (
     COST_SCHEMA,
     COUNTRY_SCHEMA,
@@ -40,7 +41,6 @@ from clicktrends.sources.records import (
     RECORD_SCHEMA,
     is_blank,
     is_json_object,
-    json_object,
     parse_lines,
     variant_text,
     with_lineage,
@@ -325,8 +325,9 @@ def inferred_field_catalog(lines: DataFrame) -> DataFrame:
     """
     # A variant drops the zero of 52.0; one more digit keeps such numbers apart from integers.
     told_apart = F.regexp_replace("line", r"(\d\.\d+)(?=\s*[,}\]])", "$15")
-    frontier = (lines.select(F.lit("").alias("prefix"), json_object(told_apart).alias("o0"))
-                .where(F.col("o0").isNotNull()))
+    # As an array's only element, the changed text and its record are each worked out once.
+    record = F.transform(F.array(told_apart), record_variant)
+    frontier = lines.select(F.lit("").alias("prefix"), F.get(record, F.lit(0)).alias("o0"))
     parts = []
     while True:
         rows = _catalog_pass(frontier, INLINE_DEPTH)

@@ -5,8 +5,8 @@ and ``query``. Some fields move between places from folder to folder (the
 publisher id sits at the top level in some folders, inside ``query`` in most),
 and some names exist in two places (``ip_geo.country`` and ``query.country``).
 
-The schema is declared, never inferred: inference is a full extra pass over
-the data and gives each folder a different shape. Fields whose place can move
+The schema is declared here: finding it in the data is a full extra pass (see
+:mod:`clicktrends.sources.inference` for jobs that need every field). Fields whose place can move
 are declared as VARIANT. A variant keeps the difference between a key that is
 present with a JSON null (a variant null) and a key that is absent (SQL NULL),
 which is what the per-folder clash rule needs, and it reads JSON numbers and
@@ -215,7 +215,8 @@ def strict_record(line: Column | str, schema: T.StructType) -> Column:
     """
     c = F.col(line) if isinstance(line, str) else line
     records = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
-    return F.when(F.size(records) == 1, F.get(records, F.lit(0)))
+    # As an array's only element, the parsed line is used twice but worked out once.
+    return F.get(F.transform(F.array(records), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0)))), F.lit(0))
 
 
 def is_json_object(line: Column | str) -> Column:
@@ -223,12 +224,6 @@ def is_json_object(line: Column | str) -> Column:
     return strict_record(line, T.StructType([T.StructField("ts", T.StringType())])).isNotNull()
 
 
-def json_object(line: Column | str) -> Column:
-    """The line parsed as a JSON object (VARIANT), NULL if it is not exactly one."""
-    c = F.col(line) if isinstance(line, str) else line
-    return F.when(is_json_object(c), F.try_parse_json(c))
-
-
 def has_top_field(line: Column | str, name: str) -> Column:
     """True when the line is exactly one JSON object with this key at its top level, null or not."""
     c = F.col(line) if isinstance(line, str) else line
