@@ -1,8 +1,9 @@
 """The licence of every file, from its own header or the nearest licence file above it.
 
-Lines that speak of licences are compared with templates by the cosine of
-their TF-IDF vectors, joined word by word. A file without a licence of its own
-takes that of the licence file in the nearest directory above.
+Whole texts, header comments, paragraphs and sentences that speak of licences
+are compared with full licence texts, standard headers and usual notices by the
+cosine of their TF-IDF vectors, joined word by word. A file without a licence of
+its own takes that of the licence file in the nearest directory above.
 
 Everything here is Spark's own expressions and joins.
 """
@@ -12,10 +13,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktrends.llm.licence_texts import full_texts
 from clicktrends.operators.joins import materialize
 
+# The header that the GNU licences ask for in every file.
+GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} Public License "
+    "as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version.",
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+    "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} Public License for more details. "
+    "You should have received a copy of the GNU {0} Public License along with this program. If not, see "
+    "<https://www.gnu.org/licenses/>.")
+GNU_LICENCES = (("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"),
+                ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"))
+APACHE_HEADER = (
+    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the "
+    "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable "
+    "law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT "
+    "WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
+    "permissions and limitations under the License.")
+
 # Usual notices and opening words of common licences.
-TEMPLATES = (
+NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License. Permission is hereby granted, free of charge, to any person obtaining a "
             "copy of this software and associated documentation files"),
@@ -33,46 +52,79 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 )
-SPEAKS = r"(?i)licen[cs]e|released under|copyright|public domain|redistribution"
-# A few words before the first that speaks of a licence, and the rest of the line up to 300 characters.
-NOTICE = rf"(?i)(?:\b[\w.-]{{1,20}} ){{0,3}}\b(?:{SPEAKS[4:]})[^\n]{{0,300}}"
+SPEAKS = r"(?i)licen[cs]e|released under|copyright|public domain|redistribution|permission is hereby|free software"
+# A few words before the first that speaks of a licence, and the rest of its sentence.
+REST = r"[^\n]*?(?:[.!?](?=\s)|(?=\n)|\z)"
+SENTENCE = rf"(?i)(?:\b[\w.-]{{1,20}} ){{0,3}}\b(?:{SPEAKS[4:]}){REST}"
+# The same without the words before, which may belong to other prose.
+GRANT = rf"(?i)\b(?:licen[cs]ed|released) under{REST}"
+# Comment lines at the top of a file, and the signs that begin them.
+HEADER = r"\A(?:[ \t]*(?:#|//|/?\*|;|--|<!--)[^\n]*+(?:\n|\z))++"
 WORDS = r"[a-z]+|[0-9]+"
 MIN_COSINE = 0.6
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying)([.-].*)?$"
 
 
+def templates() -> list[tuple[str, str]]:
+    """``(licence, text)`` of all full texts, standard headers and usual notices."""
+    gnu = [(licence, text.format(name, version)) for licence, name, version in GNU_LICENCES
+           for text in (GNU_HEADER[0], " ".join(GNU_HEADER))]
+    return [*full_texts(), *gnu, ("Apache-2.0", APACHE_HEADER), *NOTICES]
+
+
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORDS), F.lit(0))
 
 
-def notice_matches(notices: DataFrame, templates=TEMPLATES, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """The best template for each distinct ``notice`` with a cosine of ``min_cosine`` or more: ``notice, licence, cosine``.
+def _notices(text: Column) -> Column:
+    """The whole text, its header comment, and every paragraph and sentence that speaks of a licence."""
+    paragraphs = F.filter(F.split(text, r"\n[^\w\n]*\n"), lambda p: p.rlike(SPEAKS))
+    pieces = F.concat(F.array(text, F.regexp_extract(text, HEADER, 0)), paragraphs,
+                      *(F.regexp_extract_all(text, F.lit(p), F.lit(0)) for p in (SENTENCE, GRANT)))
+    return F.when(text.rlike(SPEAKS), F.array_distinct(F.filter(pieces, lambda p: p != "")))
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """In how many rows of ``text`` each word occurs: ``word, texts``."""
+    return texts.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).groupBy("word").agg(
+        F.count("*").alias("texts"))
+
+
+def notice_matches(notices: DataFrame, files: DataFrame, known: list[tuple[str, str]],
+                   min_cosine: float = MIN_COSINE) -> DataFrame:
+    """The best template for each distinct ``notice`` with a cosine of ``min_cosine`` or more: ``id, licence, cosine``.
 
-    Weights are word counts times the logarithm of how rare a word is among the
-    templates; words that no template has do not count. Ties go to the first
-    licence by name.
+    ``notices`` has ``id`` and ``notice``, equal for equal notices. A word
+    weighs its count times 1 + ln((1 + n) / (1 + texts)), where ``texts`` of all
+    n rows of ``files`` have it. Words that no template has count towards a
+    notice's length. Ties go to the first licence by name.
     """
     spark = notices.sparkSession
-    known = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, licence string, notice string")
-    counted = known.select("template", "licence", F.explode(_words(F.col("notice"))).alias("word")).groupBy(
-        "template", "licence", "word").count()
-    n = len(templates)
-    rarity = counted.groupBy("word").agg(F.log((n + 1) / F.countDistinct("template")).alias("rarity"))
-    weighted = counted.join(rarity, "word").withColumn("weight", F.col("count") * F.col("rarity"))
-    norms = weighted.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    template_words = weighted.join(norms, "template").select(
-        "template", "licence", "word", (F.col("weight") / F.col("norm")).alias("template_weight"))
-
-    own = (notices.select("notice").distinct().select("notice", F.explode(_words(F.col("notice"))).alias("word"))
-           .groupBy("notice", "word").count().join(F.broadcast(rarity), "word")
-           .withColumn("weight", F.col("count") * F.col("rarity")))
-    own_norm = own.groupBy("notice").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    cosines = (own.join(F.broadcast(template_words), "word").groupBy("notice", "template", "licence")
-               .agg(F.sum(F.col("weight") * F.col("template_weight")).alias("dot")).join(own_norm, "notice")
-               .withColumn("cosine", F.round(F.col("dot") / F.col("norm"), 9)).where(F.col("cosine") >= min_cosine))
+    n = files.count()
+    seen = materialize(word_counts(files))
+
+    def weighted(counted: DataFrame) -> DataFrame:
+        rarity = 1 + F.log((1 + n) / (1 + F.coalesce("texts", F.lit(0))))
+        return counted.join(seen, "word", "left").withColumn("weight", F.col("count") * rarity)
+
+    listed = spark.createDataFrame([(i, *t) for i, t in enumerate(known)], "template int, licence string, notice string")
+    words = materialize(weighted(listed.select("template", "licence", F.explode(_words(F.col("notice"))).alias("word"))
+                                 .groupBy("template", "licence", "word").count()))
+    norms = words.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    template_words = words.join(norms, "template").groupBy("word").agg(F.collect_list(F.struct(
+        "template", "licence", (F.col("weight") / F.col("norm")).alias("weight"))).alias("templates"))
+
+    own = materialize(weighted(notices.groupBy("id").agg(F.first("notice").alias("notice"))
+                               .select("id", F.explode(_words(F.col("notice"))).alias("word")).groupBy("id", "word").count()))
+    own_norm = own.groupBy("id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    # The templates are fixed, and so is the size of their word list.
+    cosines = (own.join(F.broadcast(template_words), "word").select("id", "weight", F.explode("templates").alias("t"))
+               .groupBy("id", "t.template", "t.licence").agg(F.sum(F.col("weight") * F.col("t.weight")).alias("dot"))
+               .join(own_norm, "id").withColumn("cosine", F.round(F.col("dot") / F.col("norm"), 9))
+               .where(F.col("cosine") >= min_cosine))
     best = F.min(F.struct((-F.col("cosine")).alias("cosine"), "licence"))
-    return cosines.groupBy("notice").agg(best.alias("best")).select(
-        "notice", F.col("best.licence").alias("licence"), (-F.col("best.cosine")).alias("cosine"))
+    return cosines.groupBy("id").agg(best.alias("best")).select(
+        "id", F.col("best.licence").alias("licence"), (-F.col("best.cosine")).alias("cosine"))
 
 
 def directory(path: Column) -> Column:
@@ -80,20 +132,21 @@ def directory(path: Column) -> Column:
     return F.regexp_replace(path, r"/?[^/]*$", "")
 
 
-def file_licences(files: DataFrame, templates=TEMPLATES, min_cosine: float = MIN_COSINE) -> DataFrame:
+def file_licences(files: DataFrame, known: list[tuple[str, str]] | None = None, min_cosine: float = MIN_COSINE) -> DataFrame:
     """One row a file: ``path, licence, cosine, found_in``.
 
-    ``files`` has ``path`` and ``text``. ``found_in`` is the file's own path if
+    ``files`` has ``path`` and ``text``; ``known`` lists licences and texts to
+    compare with, by default those of :func:`templates`. ``found_in`` is the file's own path if
     its text holds a notice (of several, the closest to a template counts), or
     the directory whose licence file (LICENSE, COPYING) covers it. Files under
     no licence have NULLs, as have those with a NULL path and no notice. Equal
     rows are judged alike; NULL and empty texts hold no notice.
     """
-    notices = F.when(F.col("text").rlike(SPEAKS), F.array_distinct(F.regexp_extract_all("text", F.lit(NOTICE), F.lit(0))))
-    thin = materialize(files.select("path", notices.alias("notices"))
+    thin = materialize(files.select("path", _notices(F.col("text")).alias("notices"))
                        .withColumn("row", F.monotonically_increasing_id()))
-    said = thin.select("row", "path", F.explode("notices").alias("notice"))
-    matched = said.join(notice_matches(said, templates, min_cosine), "notice")
+    said = thin.select("row", "path", F.explode("notices").alias("notice")).withColumn("id", F.md5("notice"))
+    matches = notice_matches(said, files.select("text"), templates() if known is None else known, min_cosine)
+    matched = materialize(said.select("row", "path", "id").join(matches, "id"))
     own = matched.groupBy("row").agg(F.min(F.struct(
         (-F.col("cosine")).alias("cosine"), "licence")).alias("own"))
 
