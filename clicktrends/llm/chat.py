@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 Template = Callable[[list[tuple[str, str]]], str]
 
-# Turns rendered together; longer conversations go on in a new block.
+# Turns rendered together by a template that formats each turn on its own; longer conversations go on in a new block.
 BLOCK_TURNS = 64
 
 TURN = "struct<role:string,start:long,end:long,text_start:long,text_end:long>"
@@ -66,17 +66,25 @@ def locate_turns(template: Template, turns: list[tuple[str, str]]) -> tuple[str,
 
 
 def format_conversations(turns: DataFrame, template: Template = marked_turns,
-                         block_turns: int = BLOCK_TURNS) -> DataFrame:
+                         block_turns: int = BLOCK_TURNS, turns_alone: bool | None = None) -> DataFrame:
     """Formatted conversations: ``conv_id, block, formatted, turns, rewrites_history``.
 
     ``turns`` of the result gives each turn's role and, in code points of
     ``formatted``, where it and its text lie. Input rows are ordered by
     ``turn`` (NULL first), then role and text; NULL roles and texts count as
     empty, repeated rows as turns of their own, and rows without a conv_id form
-    one conversation. Blocks of up to ``block_turns`` turns bound the memory for
-    a conversation of any length; its blocks follow one another in one
-    partition.
+    one conversation.
+
+    ``turns_alone`` tells that the template formats every turn on its own,
+    whatever came before; the default template does, others are taken not to.
+    Blocks of up to ``block_turns`` turns then bound the memory for a
+    conversation of any length; its blocks follow one another in one partition.
+    Any other template gets each turn with the whole conversation before it, in
+    one block, so that a conversation has to fit in a task's memory and takes
+    time with the square of its length.
     """
+    if turns_alone is None:
+        turns_alone = template is marked_turns
 
     def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         conv, block, waiting = None, 0, []
@@ -84,7 +92,7 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns,
             done = []
             for conv_id, role, text in zip(batch["conv_id"], batch["role"], batch["text"], strict=True):
                 conv_id = None if pd.isna(conv_id) else int(conv_id)
-                if waiting and (conv_id != conv or len(waiting) == block_turns):
+                if waiting and (conv_id != conv or turns_alone and len(waiting) == block_turns):
                     done.append((conv, block, *locate_turns(template, waiting)))
                     block, waiting = (block + 1 if conv_id == conv else 0), []
                 conv = conv_id
