@@ -306,6 +306,39 @@ def test_scan_of_a_mounted_prefix(spark):
     assert {r.file_path for r in found} == set(TREE)
 
 
+def test_scan_of_a_prefix_lists_objects_without_block_locations(spark, monkeypatch):
+    key, asked = "spark.sql.sources.ignoreDataLocality", []
+
+    def read(session, *args, **kwargs):
+        asked.append(session.conf.get(key))
+        return read_lines(session, *args, **kwargs)
+
+    monkeypatch.setattr(landing_files, "read_lines", read)
+    assert landing_files.scan_landing_objects(spark, write_tree(TREE)).count() == len(TREE)
+    assert asked == ["true"]
+    assert spark.conf.get(key) == "false"
+
+
+def most_tasks(spark, group: str) -> int:
+    """The tasks of the largest stage among the jobs of a group."""
+    status = spark.sparkContext.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup(group) for s in status.getJobInfo(job).stageIds]
+    return max(info.numTasks for info in map(status.getStageInfo, stages) if info)
+
+
+def test_long_lists_of_files_are_looked_up_by_few_tasks(spark):
+    most = 4 * spark.sparkContext.defaultParallelism
+    tree = {f"01/00/{i}.json": ["{}"] for i in range(most + 40)}
+    root = write_tree(tree)
+    spark.sparkContext.setJobGroup("long-list", "list files")
+    try:
+        lines = read_lines(spark, [f"{root}/{name}" for name in tree])
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert most_tasks(spark, "long-list") <= most
+    assert lines.count() == len(tree)
+
+
 def test_incremental_equals_full_ingest_when_a_folder_changes_place(spark):
     tree = dict(TREE)
     tree["22/05/e-2024-05-22-05-00-00.json"] = [
