@@ -430,3 +430,18 @@ def test_catalog_tells_decimals_without_a_rest_from_integers(spark):
     lines = one_line(spark, ("2024/05/01/00", '{"lat": 52.0, "n": 52, "list": [1.0], "text": "52.0"}'))
     kinds = {r.field_path: r.kind for r in landing.inferred_field_catalog(lines).collect()}
     assert kinds == {"lat": "decimal", "n": "integer", "list": "array", "text": "text"}
+
+
+def test_union_of_folders_stores_parsed_values_not_lines(spark, monkeypatch):
+    stored = []
+
+    def number(rows, root):
+        stored.extend(rows.columns)
+        return number_lines(rows, root)
+
+    monkeypatch.setattr(landing_files, "number_lines", number)
+    union = landing_files.union_drifted_folders(spark, write_tree(TREE)).collect()
+    assert "click_id" in stored and "line" not in stored
+    assert {(r.file_path, r.line_no): r.click_id for r in union if r.click_id} == {
+        (path, n): json.loads(line)["click_id"] for path, lines in TREE.items()
+        for n, line in enumerate(lines, 1) if "click_id" in line}
