@@ -177,3 +177,18 @@ def test_sequences_follow_the_mix(spark, monkeypatch):
         assert max(sequences[first]) < min(sequences[second])
     assert set.union(*sequences.values()) == set(range(max(map(max, sequences.values())) + 1))
     assert sum(i >= 20 for i in whole[:12]) in (3, 4, 5)  # the small source's weight is 0.3
+
+
+@pytest.mark.parametrize("slot", [None, "slot"])
+def test_workers_get_documents_in_small_batches(spark, monkeypatch, slot):
+    def batch_sizes(docs, *_, **__):
+        def sizes(batches):
+            for batch in batches:
+                yield batch.assign(start=0, length=1, ids=b"", doc_tokens=len(batch), slot=0)
+
+        return docs.select("doc_id").mapInPandas(sizes, packing.PIECE_SCHEMA + ", slot long")
+
+    monkeypatch.setattr(packing, "token_pieces", batch_sizes)
+    docs = spark.range(0, 3000, 1, 1).withColumnRenamed("id", "doc_id")
+    sizes = [r["doc_tokens"] for r in packing.pack_documents(docs, "none", slot=slot).collect()]
+    assert len(sizes) == 3000 and max(sizes) <= 500
