@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clicktrends.plans import landing
 from clicktrends.plans import incremental, jobs, landing_files
-from clicktrends.plans.ingest import MissingFieldError, ingest_click_logs, load_validated_tree
+from clicktrends.plans.ingest import MissingFieldError, file_id_counts, ingest_click_logs, load_validated_tree
 from clicktrends.plans.report import top_publishers_report
 from clicktrends.sources.clean_table import read_clean, write_clean
 from clicktrends.sources.records import number_lines, read_lines
@@ -339,6 +339,13 @@ def test_long_lists_of_files_are_looked_up_by_few_tasks(spark):
     assert lines.count() == len(tree)
 
 
+def test_file_counts_are_stored_with_their_lineage(spark):
+    counts = file_id_counts(spark, write_tree(TREE))
+    assert {"folder", "source_dir", "file_name"} <= set(counts.columns)
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp" not in plan and "url_decode" not in plan
+
+
 def test_incremental_equals_full_ingest_when_a_folder_changes_place(spark):
     tree = dict(TREE)
     tree["22/05/e-2024-05-22-05-00-00.json"] = [
