@@ -22,6 +22,7 @@ from clicktrends.functions import (
     relative_to,
     source_dir_of,
 )
+from clicktrends.functions.files import folder_of
 
 FILE_TIMES = [
     ("a-2024-05-20-10-15-42.json", dt.datetime(2024, 5, 20, 10, 15)),
@@ -108,3 +109,10 @@ def test_time_differences_ignore_the_session_time_zone(spark):
 def test_paths_are_relative_to_any_kind_of_root(spark, path, root, expected):
     df = spark.createDataFrame([(path,)], "p string")
     assert df.select(relative_to("p", root)).first()[0] == expected
+
+
+def test_folder_of_cuts_at_the_last_slash_without_a_pattern(spark):
+    paths = ["a/b/c.json", "c.json", "/c.json", "a//c", "a/b/", "", None, "é/ü/ö.json", "a/b\n/c\n"]
+    df = spark.createDataFrame([(p,) for p in paths], "path string").select("path", folder_of("path").alias("folder"))
+    assert [r.folder for r in df.collect()] == ["a/b", "", "", "a/", "a/b", "", None, "é/ü", "a/b\n"]
+    assert "regexp" not in df._jdf.queryExecution().optimizedPlan().toString()
