@@ -62,6 +62,10 @@ class WordEncoder:
                 del self._known[word]
         return ids
 
+    def forget(self) -> None:
+        """Give up all remembered words, and their memory."""
+        self._known, self._earlier, self._signs = {}, {}, {}
+
     def counts(self, texts: list[str]) -> list[int]:
         return [len(self.encode(t)) // 4 for t in texts]
 

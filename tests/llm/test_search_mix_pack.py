@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import shutil
 import zlib
 from collections import Counter, defaultdict
 
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from clicktrends.llm import exact_search, mixing, packing, ranks
-from clicktrends.llm.tokens import WordEncoder, vocabulary_path
+from clicktrends.llm.tokens import WordEncoder, vocabulary_path, word_encoder
 
 
 def best_by_sorting(rows, queries, k):
@@ -192,3 +193,15 @@ def test_workers_get_documents_in_small_batches(spark, monkeypatch, slot):
     docs = spark.range(0, 3000, 1, 1).withColumnRenamed("id", "doc_id")
     sizes = [r["doc_tokens"] for r in packing.pack_documents(docs, "none", slot=slot).collect()]
     assert len(sizes) == 3000 and max(sizes) <= 500
+
+
+def test_workers_keep_no_words_after_packing(spark, tmp_path):
+    vocabulary = shutil.copy(vocabulary_path(), f"{tmp_path}/own.json")  # no other test's words
+    docs = spark.createDataFrame([(i, f"word{i} again") for i in range(64)], "doc_id long, text string").repartition(16)
+    assert packing.pack_documents(docs, vocabulary).count() == 64
+
+    def remembered(batches):
+        for batch in batches:
+            yield batch.assign(id=len(word_encoder(vocabulary)._known))
+
+    assert {r["id"] for r in spark.range(0, 64, 1, 64).mapInPandas(remembered, "id long").collect()} == {0}
